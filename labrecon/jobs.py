@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labrecon.plans import advice, diagnosis, extract, labels, ledger
+from labrecon.plans import advice, diagnosis, extract, labels, ledger, quality, reports
 from labrecon.sources.tables import BillingTables, load_billing_tables, read_table
 
 
@@ -165,3 +165,111 @@ def claims_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_extract_exact_types(spark: SparkSession, folder: str) -> DataFrame:
     return extract.claims_extract(_tables(spark, folder), exact_types=True)
+
+
+# -- reports ------------------------------------------------------------------------------------
+
+def charge_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.charge_balances(read_table(spark, folder, "postings"))
+
+
+def posting_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.posting_type_summary(read_table(spark, folder, "postings"))
+
+
+def payments_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payments_by_payer_month(ledger.payer_payments(_lines(spark, folder)))
+
+
+def unremitted_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unremitted_claims(read_table(spark, folder, "postings"), read_table(spark, folder, "claims"))
+
+
+def claim_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.claim_summaries(read_table(spark, folder, "claims"), read_table(spark, folder, "postings"))
+
+
+def monthly_lab_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_lab_volume(read_table(spark, folder, "lab_charges"), read_table(spark, folder, "postings"))
+
+
+def rebill_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rebill_groups(read_table(spark, folder, "lab_charges"), read_table(spark, folder, "lab_companies"))
+
+
+def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.key_collisions(read_table(spark, folder, "lab_charges"), read_table(spark, folder, "lab_companies"))
+
+
+def client_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_monthly_volume(read_table(spark, folder, "lab_charges"),
+                                         read_table(spark, folder, "lab_companies"))
+
+
+def approx_distinct_tests_per_client(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_tests_per_client(read_table(spark, folder, "lab_charges"),
+                                                    read_table(spark, folder, "lab_companies"))
+
+
+def diagnosis_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.diagnosis_frequency(diagnosis.primary_diagnoses(read_table(spark, folder, "charge_dx")))
+
+
+def advice_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.advice_code_counts(_enriched(spark, folder))
+
+
+def advice_codes_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.advice_codes_by_payer(
+        reports.enriched_with_payer(read_table(spark, folder, "remit_advices"), _lines(spark, folder)))
+
+
+def top_advice_codes_per_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_advice_codes_per_payer(advice_codes_by_payer(spark, folder))
+
+
+def approx_frequent_advice_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_frequent_advice_codes(_enriched(spark, folder))
+
+
+def remittance_lag_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.remittance_lag_by_payer(claims_extract(spark, folder))
+
+
+def remittance_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.remittance_lag_quantiles(claims_extract(spark, folder))
+
+
+def extract_summary_by_payer_group(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.extract_summary_by_payer_group(claims_extract(spark, folder))
+
+
+def unremitted_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unremitted_by_client(claims_extract(spark, folder))
+
+
+def payer_mix_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payer_mix_by_client(claims_extract(spark, folder))
+
+
+def provider_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.provider_volume(claims_extract(spark, folder))
+
+
+def cpt_volume_by_payer_group(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cpt_volume_by_payer_group(claims_extract(spark, folder))
+
+
+def remittances_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.remittances_by_month(claims_extract(spark, folder))
+
+
+# -- quality ------------------------------------------------------------------------------------
+
+def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_quality_report(_tables(spark, folder))
+
+
+def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_postings(read_table(spark, folder, "postings"), read_table(spark, folder, "lab_charges"),
+                                   read_table(spark, folder, "claims"))
