@@ -6,9 +6,12 @@ tables it needs with their declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from labrecon.plans import advice, diagnosis, extract, labels, ledger, quality, reports
+from labrecon.functions import pseudonyms
+from labrecon.plans import advice, diagnosis, extract, labels, ledger, masking, quality, reports
 from labrecon.sources.tables import BillingTables, load_billing_tables, read_table
 
 
@@ -273,3 +276,26 @@ def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_postings(read_table(spark, folder, "postings"), read_table(spark, folder, "lab_charges"),
                                    read_table(spark, folder, "claims"))
+
+
+# -- masking ------------------------------------------------------------------------------------
+
+def masking_key() -> str:
+    """The masking secret: ``LABRECON_MASKING_KEY`` when set, else a fresh random key for this run."""
+    return os.environ.get("LABRECON_MASKING_KEY") or pseudonyms.new_key()
+
+
+def claims_extract_masked(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    return masking.mask_columns(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key())
+
+
+def pseudonym_map(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    return masking.pseudonym_map(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key())
+
+
+def pseudonym_company(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    return masking.pseudonym_company(read_table(spark, folder, "client_accounts"), key or masking_key())
+
+
+def pseudonym_person(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    return masking.pseudonym_person(read_table(spark, folder, "providers"), key or masking_key())
