@@ -299,3 +299,45 @@ def pseudonym_company(spark: SparkSession, folder: str, key: str | None = None)
 
 def pseudonym_person(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     return masking.pseudonym_person(read_table(spark, folder, "providers"), key or masking_key())
+
+
+# -- exports and stored SQL ---------------------------------------------------------------------
+
+def extract_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       name: str = "claims_extract.csv") -> DataFrame:
+    """Write the extract as CSV (below the shared work folder unless ``out_dir``) and read it back."""
+    from labrecon.session import work_dir
+    from labrecon.sources import csv_export
+    target = out_dir or os.path.join(work_dir(spark), "exports")
+    ex = claims_extract(spark, folder)
+    path = csv_export.write_csv(ex, target, name)
+    return csv_export.read_csv(spark, path, ex.columns)
+
+
+def stored_sql_extract(spark: SparkSession, folder: str, sql_text: str | None = None) -> DataFrame:
+    """Run a stored extract SQL text (by default the shipped billing extract) over the ten tables."""
+    from labrecon.sources import sql_extract
+    return sql_extract.run_sql_extract(spark, _tables(spark, folder).as_dict(), sql_text)
+
+
+# -- graph, scoring, staging ---------------------------------------------------------------------
+
+def remittance_linked_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from labrecon.plans import graph
+    return graph.remittance_linked_keys(_enriched(spark, folder))
+
+
+def denial_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from labrecon.plans import scoring
+    return scoring.denial_risk_scoring(claims_extract(spark, folder))
+
+
+def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = None) -> DataFrame:
+    """Snapshot the ten tables of ``folder`` (the live source here) into Parquet folders.
+
+    Against the billing database use :func:`labrecon.sources.jdbc.sqlserver_reader` as the reader.
+    """
+    from labrecon.session import scratch_path
+    from labrecon.sources.jdbc import stage_sources as stage
+    target = target_dir or scratch_path(spark, "snapshot")
+    return stage(spark, lambda name: read_table(spark, folder, name), target)
