@@ -36,10 +36,15 @@ def enriched_advices(remit_advices: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def latest_advice(enriched: DataFrame) -> DataFrame:
-    """Per charge key, the advice with the highest posting id, then code, then sequence (NULL lowest)."""
+    """Per charge key, the advice with the highest posting id, then code, then sequence (NULL lowest).
+
+    Rows still tied after the code as spelled can differ only in their
+    remittance id; the known, higher remittance id wins so that the choice
+    is deterministic.
+    """
     return latest_per_key(enriched, ["charge_key"], [
         F.col("transaction_id").desc(), fold("code").desc(), F.col("sequence").desc_nulls_last(),
-        F.col("code").desc()]).select(*ENRICHED_COLUMNS)
+        F.col("code").desc(), F.col("remittance_id").desc_nulls_last()]).select(*ENRICHED_COLUMNS)
 
 
 def advice_lists(enriched: DataFrame) -> DataFrame:

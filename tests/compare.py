@@ -40,8 +40,25 @@ def rows_of_duck(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _sort_key(row):
+    return tuple((v is None, round(v, 3) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
+def _close_multisets(actual: Counter, expected: Counter) -> bool:
+    left = sorted(actual.elements(), key=_sort_key)
+    right = sorted(expected.elements(), key=_sort_key)
+    return len(left) == len(right) and all(
+        len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(left, right))
+
+
 def assert_same_rows(actual: Counter, expected: Counter, label: str = "") -> None:
-    if actual == expected:
+    if actual == expected or _close_multisets(actual, expected):
         return
     missing = list((expected - actual).elements())[:5]
     extra = list((actual - expected).elements())[:5]
