@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -28,15 +27,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key``, routing NULL keys around the shuffle.
-
-    ``right`` must not share column names with ``left`` other than through
-    ``right_key``; the right key column is dropped from the result.
+    """``left LEFT JOIN right ON left_key = right_key`` with NULL keys spread over all partitions.
+
+    A NULL key can never match, but a plain join hashes every NULL-key row to
+    the same partition. Here the join key of such a row is replaced by a
+    hash of the row and a flag keeps it from matching, so the rows spread
+    evenly and the input is read and shuffled once. ``right`` must not share
+    column names with ``left`` other than through ``right_key``; the right
+    key column is dropped from the result.
     """
     right_cols = [c for c in right.columns if c != right_key]
-    matched = left.filter(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == right[right_key], "left").drop(right[right_key])
-    schema: StructType = right.schema
-    nulls = [F.lit(None).cast(schema[c].dataType).alias(c) for c in right_cols]
-    unmatched = left.filter(F.col(left_key).isNull()).select(*left.columns, *nulls)
-    return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+    key_type = left.schema[left_key].dataType
+    salt = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]).cast(key_type)
+    lhs = left.withColumns({"__jn": F.col(left_key).isNull(), "__jk": F.coalesce(F.col(left_key), salt)})
+    rhs = right.withColumns({"__rn": F.lit(False), "__rk": F.col(right_key).cast(key_type)})
+    joined = lhs.join(rhs, (lhs["__jn"] == rhs["__rn"]) & (lhs["__jk"] == rhs["__rk"]), "left")
+    return joined.select(*[lhs[c] for c in left.columns], *[rhs[c] for c in right_cols])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from labrecon.plans import advice, diagnosis, labels, ledger
 from labrecon.sources.schemas import EXTRACT_COLUMNS
+from labrecon.session import work_dir
 from labrecon.sources.tables import BillingTables
 
 
@@ -56,9 +57,24 @@ def latest_with_diagnosis(t: BillingTables, exact_types: bool = False) -> DataFr
     return out.select("charge_key", "charge_id", "diagnosis_code")
 
 
-def claims_extract(t: BillingTables, exact_types: bool = False) -> DataFrame:
-    """The extract's 13 columns, one row per charge key whose winning line names a payer."""
-    lines = lines_of(t)
+def materialized_lines(t: BillingTables) -> DataFrame:
+    """``lines`` written once to the shared checkpoint folder.
+
+    The extract reads the lines four times (charges, payments, type flags,
+    advices). Materializing them replaces four scans and twelve shuffles of
+    the ledger by one, and cuts the lineage a lost executor would replay.
+    """
+    work_dir(t.postings.sparkSession)
+    return lines_of(t).checkpoint()
+
+
+def claims_extract(t: BillingTables, exact_types: bool = False, materialize: bool = True) -> DataFrame:
+    """The extract's 13 columns, one row per charge key whose winning line names a payer.
+
+    With ``materialize`` (the default) the shared posting lines are
+    checkpointed first; without it the plan stays fully lazy.
+    """
+    lines = materialized_lines(t) if materialize else lines_of(t)
     latest = latest_with_payer(t, exact_types, lines)
     enriched = advice.enriched_advices(t.remit_advices, lines)
     out = advice.attach_advice(latest, advice.latest_advice(enriched), advice.advice_lists(enriched))
