@@ -341,3 +341,34 @@ def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = Non
     from labrecon.sources.jdbc import stage_sources as stage
     target = target_dir or scratch_path(spark, "snapshot")
     return stage(spark, lambda name: read_table(spark, folder, name), target)
+
+
+# -- streams --------------------------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    from labrecon.session import scratch_path
+    return state_dir or scratch_path(spark, name)
+
+
+def daily_posting_totals_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Run the daily totals stream over the postings available now and return the maintained table."""
+    from labrecon.streaming import daily_totals
+    state = _stream_state(spark, "daily-totals", state_dir)
+    daily_totals.run_daily_totals(spark, folder, state).awaitTermination()
+    return daily_totals.read_daily_totals(spark, state)
+
+
+def advice_lists_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Run the advice list stream over the rows available now and return the maintained table."""
+    from labrecon.streaming import advice_lists as stream
+    state = _stream_state(spark, "advice-lists", state_dir)
+    stream.run_advice_lists(spark, folder, state).awaitTermination()
+    return stream.read_advice_lists(spark, state)
+
+
+def claims_extract_incremental(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Run the incremental extract over the rows available now and return the maintained table."""
+    from labrecon.streaming import extract as stream
+    state = _stream_state(spark, "extract", state_dir)
+    stream.run_incremental_extract(spark, folder, _tables(spark, folder), state).awaitTermination()
+    return stream.read_incremental_extract(spark, state)

@@ -77,8 +77,19 @@ def claims_extract(t: BillingTables, exact_types: bool = False, materialize: boo
     lines = materialized_lines(t) if materialize else lines_of(t)
     latest = latest_with_payer(t, exact_types, lines)
     enriched = advice.enriched_advices(t.remit_advices, lines)
-    out = advice.attach_advice(latest, advice.latest_advice(enriched), advice.advice_lists(enriched))
+    return assemble(latest, enriched, enriched, t).select(*[F.col(c) for c in EXTRACT_COLUMNS])
+
+
+def assemble(latest: DataFrame, enriched_by_key: DataFrame, enriched_by_remittance: DataFrame,
+             t: BillingTables) -> DataFrame:
+    """Attach advice, diagnosis and labels to winning lines (extract columns plus key and remittance id).
+
+    ``enriched_by_key`` must hold every enriched advice of the winners' keys
+    and ``enriched_by_remittance`` every enriched advice of the remittances
+    those advices name; the full enriched advices satisfy both.
+    """
+    out = advice.attach_advice(latest, advice.latest_advice(enriched_by_key), advice.advice_lists(
+        enriched_by_remittance))
     out = diagnosis.attach_diagnosis(out, diagnosis.primary_diagnoses(t.charge_dx))
-    out = labels.attach_labels(out, labels.payer_labels(t.payers, t.financial_classes),
-                               labels.client_labels(t.client_accounts), labels.provider_labels(t.providers))
-    return out.select(*[F.col(c) for c in EXTRACT_COLUMNS])
+    return labels.attach_labels(out, labels.payer_labels(t.payers, t.financial_classes),
+                                labels.client_labels(t.client_accounts), labels.provider_labels(t.providers))

@@ -1,0 +1,55 @@
+"""Micro-batches staged as Parquet, and the combined stream of several billing tables.
+
+Incremental jobs stage every micro-batch under ``<state>/staged/<table>/batch=<id>``
+(rewritten, not appended, on replay) and recompute only the result keys the
+batch can change, reading the staged history for just those keys. One
+streaming query reads all input tables (each source keeps its own offsets
+in the query checkpoint), so batch ids order every update of the result.
+"""
+
+from __future__ import annotations
+
+import os
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from labrecon.sources.schemas import BILLING_SCHEMAS
+from labrecon.streaming.sources import read_stream
+
+
+def combined_stream(spark: SparkSession, folder: str, tables: tuple[str, ...], files_per_batch: int = 1) -> DataFrame:
+    """One stream with a struct column per table; each row fills exactly one of them."""
+    parts = []
+    for table in tables:
+        s = read_stream(spark, folder, table, files_per_batch)
+        cols = []
+        for other in tables:
+            schema: StructType = BILLING_SCHEMAS[other]
+            if other == table:
+                cols.append(F.struct(*[F.col(c) for c in schema.fieldNames()]).alias(other))
+            else:
+                cols.append(F.lit(None).cast(schema).alias(other))
+        parts.append(s.select(*cols))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def split_batch(batch: DataFrame, table: str) -> DataFrame:
+    return batch.filter(F.col(table).isNotNull()).select(f"{table}.*")
+
+
+def stage(df: DataFrame, state_dir: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(state_dir, "staged", name, f"batch={batch_id}"))
+
+
+def staged(spark: SparkSession, state_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Everything staged so far under ``name`` (empty with ``schema`` when nothing is)."""
+    path = os.path.join(state_dir, "staged", name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -1,0 +1,67 @@
+"""A result table updated key by key from micro-batches, safe to replay.
+
+Each micro-batch writes a new version folder ``v=<batch id>``: the previous
+version without the batch's keys, plus the batch's new rows (rows marked
+deleted are dropped). A replayed batch rewrites the same version from the
+same predecessor, so a restart after a failure neither loses nor repeats an
+update. Readers take the newest complete version.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETED = "__deleted"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete version numbers under ``path``, listed through Hadoop's file system (any shared store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        m = re.fullmatch(r"v=(\d+)", name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.parquet(os.path.join(path, f"v={version}"))
+
+
+def upsert(spark: SparkSession, path: str, batch_id: int, updates: DataFrame, keys: Sequence[str]) -> None:
+    """Replace the rows of ``keys`` present in ``updates``; rows with ``__deleted`` true remove their key."""
+    previous = latest_version(spark, path, before=batch_id)
+    if DELETED not in updates.columns:
+        updates = updates.withColumn(DELETED, F.lit(False))
+    data_cols = [c for c in updates.columns if c != DELETED]
+    if previous is None:
+        merged = updates.filter(~F.col(DELETED)).select(*data_cols)
+    else:
+        old = spark.read.parquet(os.path.join(path, f"v={previous}"))
+        changed = updates.select(*keys).distinct()
+        join_on = [old[k].eqNullSafe(changed[k]) for k in keys]
+        cond = join_on[0]
+        for c in join_on[1:]:
+            cond = cond & c
+        kept = old.join(changed, cond, "left_anti")
+        merged = kept.unionByName(updates.filter(~F.col(DELETED)).select(*data_cols))
+    merged.write.mode("overwrite").parquet(os.path.join(path, f"v={batch_id}"))
