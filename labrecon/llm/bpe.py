@@ -14,8 +14,9 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -27,9 +28,10 @@ from labrecon.llm.lexicon import Lexicon, compile_lexicon
 from labrecon.llm.shared_files import ship_file
 
 #: So many of the most frequent words are compiled. It sets the speed, never the result.
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 200_000
 #: A task forgets the chunks it has seen when it holds so many.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 500_000
+TEXTS_AT_ONCE = 1000
 _CHUNK = regex.compile(r"[^\p{White_Space}]+")
 #: Controls that Python takes for blanks and Unicode doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -54,6 +56,7 @@ class Vocabulary:
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        self.marked = {t[0] for t in self.special}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
 
@@ -63,47 +66,55 @@ class Vocabulary:
 
     def words(self, chunk: str) -> list[str]:
         """The words of a piece of text. Letters are lowered one by one, so a final sigma is like any other."""
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return self.split.findall(plain)
+        plain = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        return [plain] if plain.isalpha() else self.split.findall(plain)
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word: the adjacent pair of lowest rank is joined until none is left."""
         parts = [self.symbols[b] for b in word.encode()]
         parts[-1] += self.end
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:], strict=False), key=lambda p: self.ranks.get(p, 1 << 30))
-            if best not in self.ranks:
-                break
-            joined, i = [], 0
-            while i < len(parts):
-                hit = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
-                joined.append(parts[i] + parts[i + 1] if hit else parts[i])
-                i += 1 + hit
-            parts = joined
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
         return [self.ids[p] for p in parts]
 
 
-class Encoder(dict):
-    """Ids by chunk, a chunk being what stands between white space; chunks not seen before are encoded on demand."""
+class Encoder:
+    """Encodes texts. It remembers the ids of chunks, a chunk being what stands between white space."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-
-    def word(self, word: str) -> list[int]:
-        known = self.lexicon.get(word) if self.lexicon else None
-        return self.vocabulary.merge(word) if known is None else known
-
-    def __missing__(self, chunk: str) -> list[int]:
-        v, ids = self.vocabulary, []
-        for part in v.split_special.split(chunk):
-            ids += [v.special[part]] if part in v.special else chain.from_iterable(map(self.word, v.words(part)))
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, chunks(text))))
+        self._known: dict[str, list[int]] = {}
+
+    def _pieces(self, chunk: str) -> list[str]:
+        """The words and special tokens of a chunk."""
+        v = self.vocabulary
+        if v.marked.isdisjoint(chunk):
+            return v.words(chunk)
+        parts = v.split_special.split(chunk)
+        return [w for p in parts for w in ([p] if p in v.special else v.words(p))]
+
+    def _learn(self, new: set[str]) -> None:
+        v, pieces = self.vocabulary, {c: self._pieces(c) for c in new}
+        words = [*{w for p in pieces.values() for w in p}]
+        ids = {w: [v.special[w]] if w in v.special else v.merge(w) if found is None else found
+               for w, found in zip(words, self.lexicon.find(words), strict=True)}
+        self._known.update((c, ids[p[0]] if len(p) == 1 else [i for w in p for i in ids[w]]) for c, p in pieces.items())
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        split = [chunks(t) for t in texts]
+        here = set().union(*split)
+        if len(self._known) > REMEMBERED_CHUNKS:
+            self._known.clear()
+        self._learn(here - self._known.keys())
+        return [list(chain.from_iterable(map(self._known.__getitem__, s))) for s in split]
 
 
 def chunks(text: str) -> list[str]:
@@ -156,10 +167,11 @@ class Tokenizer:
         def ids(texts: pa.Array) -> pa.Array:
             encoder = _worker_encoder(*files)
             offsets, values = [0], []
-            for text in texts:
-                values += encoder.encode(text.as_py() or "")
-                offsets.append(len(values))
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                found = encoder.encode([t or "" for t in texts[at:at + TEXTS_AT_ONCE].to_pylist()])
+                offsets += [offsets[-1] + end for end in accumulate(map(len, found))]
+                values.append(np.fromiter(chain.from_iterable(found), np.int32))
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *values])))
 
         return ids(text)
 

@@ -44,44 +44,46 @@ def compile_lexicon(outputs: Mapping[str, Iterable[int]]) -> bytes:
         starts.append(len(ids))
     settle(0)
 
-    first, target, before, final, labels = [0], [], [], [], bytearray()
-    for is_final, _, edges in settled:
+    keys, target, before = [], [], []  # of edges: state and byte, in order
+    for number, (is_final, _, edges) in enumerate(settled):
         rank = int(is_final)
         for byte, state in edges:
-            labels.append(byte)
+            keys.append(number << 8 | byte)
             target.append(state)
             before.append(rank)
             rank += settled[state][1]
-        first.append(len(target))
-        final.append(int(is_final))
     header = [len(settled) - 1, len(settled), len(target), len(starts), len(ids)]
-    parts = [header, first, final, target, before, starts, ids]
-    return b"".join(np.asarray(p, dtype="<i4").tobytes() for p in parts) + bytes(labels)
+    parts = [header, [int(f) for f, _, _ in settled], keys, target, before, starts, ids]
+    return b"".join(np.asarray(p, dtype="<i4").tobytes() for p in parts)
 
 
 class Lexicon:
-    """Looks words up in a compiled file without loading it."""
+    """Looks many words up at a time in a compiled file, without loading it."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
-            self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        whole = memoryview(self._map)
-        self._root, states, edges, words, ids = whole[:4 * _HEADER].cast("i")
-        at = 4 * _HEADER
-        fields = []
-        for n in (states + 1, states, edges, edges, words, ids):
-            fields.append(whole[at:at + 4 * n].cast("i"))
+            whole = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        root, states, edges, words, ids = np.frombuffer(whole, "<i4", _HEADER).tolist()
+        at, fields = 4 * _HEADER, []
+        for n in (states, edges, edges, edges, words, ids):
+            fields.append(np.frombuffer(whole, "<i4", n, at))
             at += 4 * n
-        self._first, self._final, self._target, self._before, self._starts, self._ids = fields
-        self._labels = at
+        self._root = root
+        self._final, self._keys, self._target, self._before, self._starts, self._ids = fields
 
-    def get(self, word: str) -> list[int] | None:
-        """The ids of a word, or None if the lexicon lacks it."""
-        state, rank, first, labels, raw = self._root, 0, self._first, self._labels, word.encode()
-        for i in range(len(raw)):
-            edge = self._map.find(raw[i:i + 1], labels + first[state], labels + first[state + 1]) - labels
-            if edge < 0:
-                return None
-            rank += self._before[edge]
-            state = self._target[edge]
-        return self._ids[self._starts[rank]:self._starts[rank + 1]].tolist() if self._final[state] else None
+    def find(self, words: list[str]) -> list[list[int] | None]:
+        """The ids of each word, or None where the lexicon lacks it. All words take a step at a time."""
+        raw = [w.encode() for w in words]
+        text, length = np.frombuffer(b"".join(raw), np.uint8), np.array([len(r) for r in raw], np.int64)
+        start = np.cumsum(length) - length
+        state, rank = np.full(len(raw), self._root), np.zeros(len(raw), np.int64)
+        going, step = np.arange(len(raw)), 0
+        while len(going := going[(length[going] > step) & (state[going] >= 0)]) and len(self._keys):
+            key = state[going] << 8 | text[start[going] + step]
+            edge = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+            state[going] = np.where(self._keys[edge] == key, self._target[edge], -1)
+            rank[going] += self._before[edge]
+            step += 1
+        known = (state >= 0) & (self._final[state] == 1) & (length > 0)
+        return [self._ids[self._starts[r]:self._starts[r + 1]].tolist() if k else None
+                for k, r in zip(known.tolist(), rank.tolist(), strict=True)]
