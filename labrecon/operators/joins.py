@@ -1,11 +1,8 @@
 """Join helpers.
 
-``left_join_non_null`` keeps rows with a NULL join key out of the shuffle:
-they can never match, and hashing them all to one partition would make the
-NULL key the hottest key of the join. ``broadcast_if_small`` broadcasts a side
-only after counting it against an explicit row bound; otherwise the join is
-left to the planner and adaptive execution, which broadcast on measured
-runtime sizes and split skewed partitions.
+``left_join_non_null`` keeps NULL join keys, which can never match, from all
+hashing to one partition. How a side is joined is left to the planner and to
+adaptive execution, which broadcast on measured sizes and split skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,18 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check is one bounded action (a limited count), so a large table is
-    never scanned in full just to learn that it is large.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` with NULL keys spread over all partitions.

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrecon.functions.names import payer_name, person_name
-from labrecon.operators.joins import broadcast_if_small
 from labrecon.operators.labels import label_rows, name_counts as count_names
 
 DIMENSIONS = ("payer", "client", "provider")
@@ -56,7 +55,6 @@ def payer_labels(payers: DataFrame, financial_classes: DataFrame) -> DataFrame:
     named = payer_names(payers).withColumnRenamed("payer_id", "id")
     labelled = label_rows(named, label_col="payer")
     groups = financial_classes.select(F.col("id").alias("fc_id"), F.col("description").alias("payer_group"))
-    groups = broadcast_if_small(groups)
     return labelled.join(groups, labelled["financialclassid"] == groups["fc_id"], "left").select(
         F.col("id").alias("payer_id"), "payer", "payer_group")
 

@@ -126,3 +126,11 @@ def test_missing_column_fails_and_extra_is_ignored(spark):
     assert conform(df, "lab_companies").columns == ["id", "longname"]
     with pytest.raises(MissingColumnError):
         conform(df.drop("LongName"), "lab_companies")
+
+
+def test_components_of_a_long_descending_chain(spark):
+    """The smallest id sits at one end and the rest descend towards it from the other."""
+    order = [0, *range(499, 0, -1)]
+    edges = spark.createDataFrame([(k, g) for g, pair in enumerate(zip(order, order[1:])) for k in pair], "item long, grp long")
+    found = connected_components(edges, "item", "grp").collect()
+    assert len(found) == 500 and {(r.component, r.component_size) for r in found} == {(0, 500)}
