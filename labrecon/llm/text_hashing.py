@@ -30,7 +30,8 @@ def word_hashes(text: bytes) -> np.ndarray:
     # Each byte counts by its place in the word; sums between word edges are differences of running sums.
     firsts = np.concatenate([[0], starts])
     place = np.arange(len(raw)) - np.repeat(firsts, np.diff(np.append(firsts, len(raw))))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(scramble(BYTE_VALUES[raw] + place.astype(np.uint64) * _ODD), dtype=np.uint64)])
+    powers = np.cumprod(np.full(place.max() + 1, _ODD))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[raw] * powers[place], dtype=np.uint64)])
     return scramble(sums[ends] - sums[starts])
 
 
@@ -42,5 +43,5 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     width = min(words, len(found))
     total = np.full(len(found) - width + 1, width, np.uint64)
     for i in range(width):
-        total = scramble(total + found[i:len(found) - width + 1 + i]) * _ODD
-    return np.unique(total)
+        total = total * _ODD + found[i:len(found) - width + 1 + i]
+    return np.unique(scramble(total))
