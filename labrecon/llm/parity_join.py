@@ -8,8 +8,8 @@ shingles as its sketch. By the pigeonhole principle, similar sets agree in at le
 so joining on the parts' sketches misses nothing. The pairs found are checked on the shingles.
 
 Copies and near copies would make the square of their number in pairs. Texts of one part are
-therefore first compared with the smallest of them only; what this links is one component, and
-the other pairs are checked only where they would join two components.
+therefore first compared with one text only, among the smallest of their parts the one they meet
+most often; what this links is one component, and the other pairs are checked only where they would join two components.
 """
 
 from __future__ import annotations
@@ -143,7 +143,8 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
     smallest = members.groupBy("key").agg(F.min_by(F.struct("node", "n_shingles", "low", "high"), "node").alias("first")).select("key", "first.*")
     stars = (members.alias("m").join(smallest.alias("f"), "key").where("m.node <> f.node").where(_apart("m", "f", percent))
-             .select(F.col("f.node").alias("a"), F.col("m.node").alias("b")).distinct())
+             .groupBy(F.col("m.node").alias("b"), F.col("f.node").alias("a")).count()
+             .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
     links = verified(stars).checkpoint()
     grouped = members.join(link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
