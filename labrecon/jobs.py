@@ -7,6 +7,7 @@ tables it needs with their declared schemas and returns a lazy DataFrame.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -280,25 +281,33 @@ def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- masking ------------------------------------------------------------------------------------
 
-def masking_key() -> str:
-    """The masking secret: ``LABRECON_MASKING_KEY`` when set, else a fresh random key for this run."""
-    return os.environ.get("LABRECON_MASKING_KEY") or pseudonyms.new_key()
+@lru_cache
+def _drawn_key(application: str) -> str:
+    return pseudonyms.new_key()
+
+
+def masking_key(spark: SparkSession) -> str:
+    """The masking secret: ``LABRECON_MASKING_KEY`` when set, else a key drawn once per Spark application.
+
+    Masked extracts and replacement maps of one application so agree. The key stays in the driver's memory.
+    """
+    return os.environ.get("LABRECON_MASKING_KEY") or _drawn_key(spark.sparkContext.applicationId)
 
 
 def claims_extract_masked(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.mask_columns(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key())
+    return masking.mask_columns(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
 
 
 def pseudonym_map(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.pseudonym_map(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key())
+    return masking.pseudonym_map(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
 
 
 def pseudonym_company(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.pseudonym_company(read_table(spark, folder, "client_accounts"), key or masking_key())
+    return masking.pseudonym_company(read_table(spark, folder, "client_accounts"), key or masking_key(spark))
 
 
 def pseudonym_person(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.pseudonym_person(read_table(spark, folder, "providers"), key or masking_key())
+    return masking.pseudonym_person(read_table(spark, folder, "providers"), key or masking_key(spark))
 
 
 # -- exports and stored SQL ---------------------------------------------------------------------

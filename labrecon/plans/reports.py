@@ -97,7 +97,7 @@ def monthly_lab_volume(lab_charges: DataFrame, postings: DataFrame) -> DataFrame
     joined = charges.join(billed, charges["id"] == billed["b_charge"], "left")
     return joined.groupBy("performinglabid", "month").agg(
         F.count(F.lit(1)).alias("charges"),
-        F.coalesce(F.sum("billed"), F.lit(0).cast("decimal(29,4)")).alias("billed_amount"))
+        F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(29,4)").alias("billed_amount"))
 
 
 # -- charges --------------------------------------------------------------------------------------

@@ -9,6 +9,7 @@ test) is a private temporary folder created and registered.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,13 +45,15 @@ def build_session(master: str = "local[*]", app_name: str = "labrecon",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session; when it is unset a
-    temporary folder is created and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local
+    session gets a temporary folder; on a cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="labrecon-")
     spark.sparkContext.setCheckpointDir(configured)
@@ -60,3 +63,10 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique path below the shared work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on any storage that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()

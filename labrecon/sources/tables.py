@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labrecon.session import is_folder
 from labrecon.sources.schemas import BILLING_SCHEMAS
 
 
@@ -33,9 +34,9 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` (a file or a folder) with its declared schema."""
-    path = os.path.join(folder, f"{table}.parquet")
-    if not os.path.exists(path) and os.path.isdir(os.path.join(folder, table)):
-        path = os.path.join(folder, table)
+    path = os.path.join(folder, table)
+    if not is_folder(spark, path):
+        path += ".parquet"
     return conform(spark.read.parquet(path), table)
 
 

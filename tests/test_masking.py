@@ -67,3 +67,12 @@ def test_key_not_in_plans(spark):
     text = buf.getvalue()
     assert KEY not in text
     assert "pseudonym-key:" not in text
+
+
+def test_default_keys_agree_within_a_session(spark, sf001):
+    """Without a key given, the replacement map holds every pseudonym of the masked extract."""
+    from labrecon import jobs
+
+    known = {r.pseudonym for r in jobs.pseudonym_map(spark, sf001).collect()}
+    shown = jobs.claims_extract_masked(spark, sf001).select("client", "provider").collect()
+    assert {v for r in shown for v in r if v is not None} <= known

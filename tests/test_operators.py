@@ -134,3 +134,14 @@ def test_components_of_a_long_descending_chain(spark):
     edges = spark.createDataFrame([(k, g) for g, pair in enumerate(zip(order, order[1:])) for k in pair], "item long, grp long")
     found = connected_components(edges, "item", "grp").collect()
     assert len(found) == 500 and {(r.component, r.component_size) for r in found} == {(0, 500)}
+
+
+def test_snapshot_is_found_by_uri(spark, sf001, tmp_path):
+    """Tables staged as folders are read back from a ``file://`` URI, in batch and as a stream."""
+    from labrecon.sources.tables import read_table
+    from labrecon.streaming.sources import stream_path
+
+    read_table(spark, sf001, "payers").write.parquet(str(tmp_path / "payers"))
+    uri = tmp_path.as_uri()
+    assert read_table(spark, uri, "payers").count() == read_table(spark, f"file://{sf001}", "payers").count()
+    assert stream_path(spark, uri, "payers") == f"{uri}/payers"
