@@ -83,6 +83,13 @@ def _apart(a: str, b: str, percent: int) -> Column:
             & (distance * (100 + percent) <= (size(a) + size(b)) * (100 - percent)))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` from compressed files in the shared work folder."""
+    path = scratch_path(df.sparkSession, "parity-join")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every row.
 
@@ -117,23 +124,22 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
                 found = [*_sets(batch.slice(at, 500), words)]
                 yield _lists([k for k, _ in found], [s for _, s in found])
 
-    sizes = docs.mapInArrow(digest, "doc_id long, n_shingles long, digest long, low long, high long").checkpoint()
+    sizes = _kept(docs.mapInArrow(digest, "doc_id long, n_shingles long, digest long, low long, high long"))
     # Equal sets are one node, named by its smallest document.
-    nodes = (sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest", "low", "high")
-             .agg(F.min("doc_id").alias("node")).checkpoint())
+    nodes = _kept(sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest", "low", "high")
+                  .agg(F.min("doc_id").alias("node")))
     alike = ["n_shingles", "digest", "low", "high"]
     node_of = sizes.join(nodes, alike, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
 
     posted = docs.mapInArrow(post, "key long, doc_id long")
     shared = posted.groupBy("key").count().where("count > 1").select("key")
-    members = (posted.join(shared, "key", "left_semi").join(nodes.select(F.col("node").alias("doc_id"), *alike), "doc_id")
-               .withColumnRenamed("doc_id", "node").distinct().checkpoint())
-    members = members.join(members.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi").checkpoint()
+    members = _kept(posted.join(shared, "key", "left_semi").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                    .select("key", F.col("doc_id").alias("node")).distinct())
+    several = members.groupBy("key").count().where("count > 1").select("key")
+    members = _kept(members.join(several, "key", "left_semi").join(nodes.drop("digest"), "node"))
 
-    path = scratch_path(docs.sparkSession, "shingle-sets")
-    (docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-     .mapInArrow(list_sets, "doc_id long, hashes array<long>").dropDuplicates(["doc_id"]).write.parquet(path))
-    sets = docs.sparkSession.read.parquet(path)
+    sets = _kept(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                 .mapInArrow(list_sets, "doc_id long, hashes array<long>").dropDuplicates(["doc_id"]))
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
@@ -145,10 +151,10 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     stars = (members.alias("m").join(smallest.alias("f"), "key").where("m.node <> f.node").where(_apart("m", "f", percent))
              .groupBy(F.col("m.node").alias("b"), F.col("f.node").alias("a")).count()
              .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
-    links = verified(stars).checkpoint()
+    links = _kept(verified(stars))
     grouped = members.join(link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    open_members = grouped.join(split, "key", "left_semi").checkpoint()
+    open_members = _kept(grouped.join(split, "key", "left_semi"))
     across = (open_members.alias("m").join(open_members.alias("o"), "key").where("m.component < o.component")
               .where(_apart("m", "o", percent)).select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct())
     components = link_components(links.unionByName(verified(across)))
