@@ -74,7 +74,8 @@ def write_shards(docs: DataFrame, path: str, record_bytes: int = 2048, stride: i
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(zero_copy_only=False), total, key))
 
-    (records.join(sizes, "part").withColumn("slot", slot(F.col("before") + F.col("place")))
+    # One row for each task that wrote records: small enough to send to all.
+    (records.join(F.broadcast(sizes), "part").withColumn("slot", slot(F.col("before") + F.col("place")))
      .select("slot", "doc_id", "piece", F.octet_length("record").alias("n_bytes"),
              F.rpad("record", F.lit(record_bytes), F.lit(fill)).alias("record"), F.floor(F.col("slot") / stride).alias("shard"))
      .repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
