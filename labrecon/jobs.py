@@ -12,7 +12,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from labrecon.functions import pseudonyms
-from labrecon.plans import advice, diagnosis, extract, labels, ledger, masking, quality, reports
+from labrecon.plans import advice, changes, denials, diagnosis, extract, labels, ledger, masking, quality, reports
+from labrecon.sources.schemas import EXTRACT_COLUMNS
 from labrecon.sources.tables import BillingTables, load_billing_tables, read_table
 
 
@@ -268,6 +269,29 @@ def remittances_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.remittances_by_month(claims_extract(spark, folder))
 
 
+# -- denials, re-bills, open amounts, changes ------------------------------------------------------
+
+def payer_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return denials.payer_denial_rates(read_table(spark, folder, "remit_advices"), _lines(spark, folder))
+
+
+def open_denials(spark: SparkSession, folder: str) -> DataFrame:
+    return denials.open_denials(read_table(spark, folder, "remit_advices"), _lines(spark, folder))
+
+
+def rebill_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rebill_latency(read_table(spark, folder, "lab_charges"), read_table(spark, folder, "lab_companies"),
+                                  read_table(spark, folder, "postings"))
+
+
+def receivables_aging(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return reports.receivables_aging(read_table(spark, folder, "claims"), read_table(spark, folder, "postings"), as_of)
+
+
+def extract_changes(spark: SparkSession, folder: str, since: str = "2025-01-01 00:00:00") -> DataFrame:
+    return changes.extract_changes(_tables(spark, folder), since)
+
+
 # -- quality ------------------------------------------------------------------------------------
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +334,10 @@ def pseudonym_person(spark: SparkSession, folder: str, key: str | None = None) -
     return masking.pseudonym_person(read_table(spark, folder, "providers"), key or masking_key(spark))
 
 
+def masked_disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return masking.disclosure_risk(claims_extract(spark, folder))
+
+
 # -- exports and stored SQL ---------------------------------------------------------------------
 
 def extract_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -323,6 +351,17 @@ def extract_csv_export(spark: SparkSession, folder: str, out_dir: str | None = N
     return csv_export.read_csv(spark, path, ex.columns)
 
 
+def masked_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None, name: str = "claims_extract_masked.csv",
+                      spec_path: str | None = None, key: str | None = None) -> DataFrame:
+    """Write the extract as CSV, masked as the JSON file ``spec_path`` says, and read it back."""
+    from labrecon.session import work_dir
+    from labrecon.sources import csv_export
+    specs = masking.read_specs(spark, spec_path, EXTRACT_COLUMNS) if spec_path else masking.DEFAULT_SPECS
+    masked = masking.mask_columns(claims_extract(spark, folder), specs, key or masking_key(spark))
+    path = csv_export.write_csv(masked, out_dir or os.path.join(work_dir(spark), "exports"), name)
+    return csv_export.read_csv(spark, path, masked.columns)
+
+
 def stored_sql_extract(spark: SparkSession, folder: str, sql_text: str | None = None) -> DataFrame:
     """Run a stored extract SQL text (by default the shipped billing extract) over the ten tables."""
     from labrecon.sources import sql_extract
@@ -338,7 +377,9 @@ def remittance_linked_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def denial_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from labrecon.plans import scoring
-    return scoring.denial_risk_scoring(claims_extract(spark, folder))
+    t = _tables(spark, folder)
+    lines = extract.materialized_lines(t)
+    return scoring.denial_risk_scoring(extract.keyed_extract(t, lines=lines), denials.denied_tests(t.remit_advices, lines))
 
 
 def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = None) -> DataFrame:

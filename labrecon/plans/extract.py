@@ -68,16 +68,21 @@ def materialized_lines(t: BillingTables) -> DataFrame:
     return lines_of(t).checkpoint()
 
 
+def keyed_extract(t: BillingTables, exact_types: bool = False, lines: DataFrame | None = None) -> DataFrame:
+    """The extract with its ``charge_key``. The posting lines are materialized unless given."""
+    lines = materialized_lines(t) if lines is None else lines
+    latest = latest_with_payer(t, exact_types, lines)
+    enriched = advice.enriched_advices(t.remit_advices, lines)
+    return assemble(latest, enriched, enriched, t).select("charge_key", *EXTRACT_COLUMNS)
+
+
 def claims_extract(t: BillingTables, exact_types: bool = False, materialize: bool = True) -> DataFrame:
     """The extract's 13 columns, one row per charge key whose winning line names a payer.
 
     With ``materialize`` (the default) the shared posting lines are
     checkpointed first; without it the plan stays fully lazy.
     """
-    lines = materialized_lines(t) if materialize else lines_of(t)
-    latest = latest_with_payer(t, exact_types, lines)
-    enriched = advice.enriched_advices(t.remit_advices, lines)
-    return assemble(latest, enriched, enriched, t).select(*[F.col(c) for c in EXTRACT_COLUMNS])
+    return keyed_extract(t, exact_types, None if materialize else lines_of(t)).select(*EXTRACT_COLUMNS)
 
 
 def assemble(latest: DataFrame, enriched_by_key: DataFrame, enriched_by_remittance: DataFrame,

@@ -264,3 +264,40 @@ def remittances_by_month(extract: DataFrame) -> DataFrame:
     """Rows and 'PWA' rows per payer group and remittance month."""
     return extract.groupBy("payer_group", month_of(F.col("remittance_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"), _count_where(_is_pwa()).alias("pwa_rows"))
+
+
+# -- open amounts and re-bills --------------------------------------------------------------------
+
+def receivables_aging(claims: DataFrame, postings: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per payer and age since submission: claims with a balance above zero at ``as_of``, and their balances.
+
+    ``as_of`` is a date, by default that of the latest posting. Credits of one claim never offset another.
+    """
+    day = (F.lit(as_of).cast("date") if as_of else postings.select(F.max("postdate").cast("date")).scalar())
+    dated = dedup_postings(postings).where(F.col("postdate").isNull() | (F.col("postdate").cast("date") <= day))
+    balances = dated.where("claimid IS NOT NULL").groupBy("claimid").agg(F.sum("amount").alias("balance")).where("balance > 0")
+    age = F.date_diff(day, F.col("submitteddate").cast("date"))
+    band = (F.when(age.isNull(), "unknown").when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
+            .when(age <= 120, "91-120").otherwise("over 120"))
+    return (balances.join(claims, F.col("claimid") == F.col("id"))
+            .groupBy(F.col("payerid").alias("payer_id"), band.alias("age_band"))
+            .agg(F.count("*").alias("claims"), F.sum("balance").cast("decimal(29,4)").alias("open_amount")))
+
+
+def rebill_latency(lab_charges: DataFrame, lab_companies: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per lab test billed more than once: days from its first charge to its last and to its first remittance.
+
+    Dates are reduced per charge before they meet the charge keys; replayed postings change no minimum or maximum.
+    """
+    dated = lambda kind: F.when(F.col("type") == kind, F.col("postdate"))
+    dates = postings.where("transactionid IS NOT NULL").groupBy("transactionid").agg(
+        F.min(dated(CHARGE)).alias("first_charge"), F.max(dated(CHARGE)).alias("last_charge"),
+        F.min(dated(REMITTANCE)).alias("first_remittance"))
+    days = lambda end: F.timestamp_diff("MICROSECOND", F.col("first_charge"), F.col(end)) / (SECONDS_PER_DAY * 1e6)
+    return (_keyed_charges(lab_charges, lab_companies).select("id", "charge_key")
+            .join(dates, F.col("id") == F.col("transactionid"), "left").groupBy("charge_key")
+            .agg(F.count("*").alias("charges"), F.min("first_charge").alias("first_charge"),
+                 F.max("last_charge").alias("last_charge"), F.min("first_remittance").alias("first_remittance"))
+            .where("charges > 1")
+            .select("charge_key", "first_charge", "last_charge", "first_remittance",
+                    days("last_charge").alias("rebill_days"), days("first_remittance").alias("remittance_days")))

@@ -52,7 +52,7 @@ def jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str,
                 partition_column: str | None = None, num_partitions: int = 64,
                 fetch_size: int = 10_000) -> DataFrame:
     """Read one table; with ``partition_column`` the read is split into id ranges read in parallel."""
-    props = dict(properties, fetchsize=str(fetch_size))
+    props = dict(properties, fetchsize=str(fetch_size), preferTimestampNTZ="true")
     if not partition_column:
         return spark.read.jdbc(url, table, properties=props)
     bounds_sql = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
@@ -78,13 +78,13 @@ def sqlserver_reader(spark: SparkSession, host: str, port: int, database: str, u
 def stage_sources(spark: SparkSession, read: Callable[[str], DataFrame], target_dir: str) -> DataFrame:
     """Read each billing table once, check its columns, write it to ``target_dir/<table>``.
 
-    Each table's previous snapshot folder is replaced. Returns one row per
+    ``target_dir`` must not hold an earlier snapshot. Returns one row per
     table with the number of rows written, counted from the snapshot itself.
     """
     counts = []
     for name in BILLING_SCHEMAS:
         path = os.path.join(target_dir, name)
-        conform(read(name), name).write.mode("overwrite").parquet(path)
+        conform(read(name), name).write.parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

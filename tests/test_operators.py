@@ -97,9 +97,9 @@ def test_scoring_learns_payer_signal_on_held_out_rows(spark):
     for i in range(400):
         payer = i % 4
         denied = payer == 0 or (payer == 1 and i % 8 == 1)
-        rows.append((i, payer, "G", "80001", 1, 1, "CO97" if denied else "PR1"))
+        rows.append((i, payer, "G", "80001", 1, 1, denied))
     df = spark.createDataFrame(rows, "charge_id long, payer_id long, payer_group string, cpt_code string, "
-                                     "client_id long, provider_id long, advice_list string")
+                                     "client_id long, provider_id long, denied boolean")
     train = scoring.training_rows(df.filter("charge_id % 5 <> 0"))
     held = scoring.training_rows(df.filter("charge_id % 5 = 0"))
     scored = scoring.score(held, scoring.fit_rates(train)).collect()
