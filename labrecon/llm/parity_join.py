@@ -5,7 +5,8 @@ sketches differ in no more places than the sets have shingles apart. Texts are s
 size bands, and for each band it is known how many shingles, D, similar sets can differ in.
 Their shingles are dealt into more than D parts by hash; each part has the exclusive or of its
 shingles as its sketch. By the pigeonhole principle, similar sets agree in at least one part,
-so joining on the parts' sketches misses nothing. The pairs found are checked on the shingles.
+so joining on the parts' sketches misses nothing. Of the pairs found, sketches of whole sets rule out
+most of those that only share a passage; the others are checked on the shingles.
 
 Copies and near copies would make the square of their number in pairs. Texts of one part are
 therefore first compared with one text only, among the smallest of their parts the one they meet
@@ -28,6 +29,8 @@ from labrecon.session import scratch_path, work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: 64-bit numbers in the sketch of a whole set.
+SKETCH_LONGS = 16
 
 
 @lru_cache(maxsize=8)
@@ -75,10 +78,10 @@ def _lists(ids: list[int], arrays: list[np.ndarray]) -> pa.RecordBatch:
                                       ["doc_id", "hashes"])
 
 
-def _apart(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and 128-bit sketches allow two sets to be similar."""
+def _within(a: str, b: str, percent: int, sketches: list[str]) -> Column:
+    """Whether sizes and sketches allow two sets to be similar."""
     size = lambda x: F.col(f"{x}.n_shingles")
-    distance = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high"))
+    distance = sum(F.bit_count(F.expr(f"{a}.{s}").bitwiseXOR(F.expr(f"{b}.{s}"))) for s in sketches)
     return ((F.least(size(a), size(b)) * 100 >= F.greatest(size(a), size(b)) * percent)
             & (distance * (100 + percent) <= (size(a) + size(b)) * (100 - percent)))
 
@@ -104,11 +107,14 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         for batch in batches:
             rows = []
             for key, s in _sets(batch, words):
-                bits = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=128) & 1
-                low, high = np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
-                rows.append((key, len(s), int(scramble(s).sum(dtype=np.uint64).view(np.int64)), low, high))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else
-                                             [pa.array([], pa.int64())] * 5, ["doc_id", "n_shingles", "digest", "low", "high"])
+                bits = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+                low, high = np.packbits(bits.reshape(128, -1).sum(axis=1) % 2 == 1).view(np.int64).tolist()
+                sketch = np.packbits(bits == 1).view(np.int64).tolist()
+                rows.append((key, len(s), int(scramble(s).sum(dtype=np.uint64).view(np.int64)), low, high, sketch))
+            columns = zip(*rows, strict=True) if rows else ((),) * 6
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                             ["doc_id", "n_shingles", "digest", "low", "high", "sketch"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +130,7 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
                 found = [*_sets(batch.slice(at, 500), words)]
                 yield _lists([k for k, _ in found], [s for _, s in found])
 
-    sizes = _kept(docs.mapInArrow(digest, "doc_id long, n_shingles long, digest long, low long, high long"))
+    sizes = _kept(docs.mapInArrow(digest, "doc_id long, n_shingles long, digest long, low long, high long, sketch array<long>"))
     # Equal sets are one node, named by its smallest document.
     nodes = _kept(sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest", "low", "high")
                   .agg(F.min("doc_id").alias("node")))
@@ -138,17 +144,19 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     several = members.groupBy("key").count().where("count > 1").select("key")
     members = _kept(members.join(several, "key", "left_semi").join(nodes.drop("digest"), "node"))
 
-    sets = _kept(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                 .mapInArrow(list_sets, "doc_id long, hashes array<long>").dropDuplicates(["doc_id"]))
-
     def verified(pairs: DataFrame) -> DataFrame:
+        sketches = sizes.select("doc_id", "n_shingles", "sketch")
+        close = _kept(pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+                      .where(_within("x", "y", percent, [f"sketch[{i}]" for i in range(SKETCH_LONGS)])).select("a", "b").distinct())
+        ends = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = _kept(docs.join(ends, "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, hashes array<long>").dropDuplicates(["doc_id"]))
         a, b = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
         common = F.size(F.array_intersect("a_set", "b_set"))
-        return (pairs.join(a, "a").join(b, "b")
+        return (close.join(a, "a").join(b, "b")
                 .where(common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent).select("a", "b"))
 
     smallest = members.groupBy("key").agg(F.min_by(F.struct("node", "n_shingles", "low", "high"), "node").alias("first")).select("key", "first.*")
-    stars = (members.alias("m").join(smallest.alias("f"), "key").where("m.node <> f.node").where(_apart("m", "f", percent))
+    stars = (members.alias("m").join(smallest.alias("f"), "key").where("m.node <> f.node").where(_within("m", "f", percent, ["low", "high"]))
              .groupBy(F.col("m.node").alias("b"), F.col("f.node").alias("a")).count()
              .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
     links = _kept(verified(stars))
@@ -156,7 +164,7 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     open_members = _kept(grouped.join(split, "key", "left_semi"))
     across = (open_members.alias("m").join(open_members.alias("o"), "key").where("m.component < o.component")
-              .where(_apart("m", "o", percent)).select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct())
+              .where(_within("m", "o", percent, ["low", "high"])).select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct())
     components = link_components(links.unionByName(verified(across)))
     return (node_of.join(components, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
