@@ -135,19 +135,15 @@ def client_monthly_volume(lab_charges: DataFrame, lab_companies: DataFrame) -> D
         F.count_distinct("providerid").alias("providers"))
 
 
-def approx_distinct_tests_per_client(lab_charges: DataFrame, lab_companies: DataFrame,
-                                     lg_config_k: int = 14) -> DataFrame:
-    """Per client: exact charge count and an HLL estimate of distinct charge keys.
-
-    HLL sketches are built per map task and merged, so the cost per client is
-    a fixed-size sketch however many tests it has. With ``lg_config_k=14``
-    the relative standard error is about 0.8%; small sets stay in the
-    sketch's exact coupon mode.
+def approx_distinct_tests_per_client(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
+    """Per client: the number of charges and of distinct charge keys.
+
+    Small counts must be exact, which a sketch cannot promise. Charges are first counted per
+    client and key, so a large client's keys are spread over all tasks before they are added up.
     """
     keyed = _keyed_charges(lab_charges, lab_companies)
-    return keyed.groupBy(F.col("clientid").alias("client_id")).agg(
-        F.count(F.lit(1)).alias("charges"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("charge_key", lg_config_k)).alias("tests"))
+    per_key = keyed.groupBy(F.col("clientid").alias("client_id"), "charge_key").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("client_id").agg(F.sum("n").alias("charges"), F.count("charge_key").alias("tests"))
 
 
 def diagnosis_frequency(primaries: DataFrame) -> DataFrame:

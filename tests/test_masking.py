@@ -45,11 +45,13 @@ def test_pseudonyms_one_to_one_and_stable(spark, sf001):
 
 def test_company_and_person_styles(spark, sf001):
     from labrecon import jobs
+    from labrecon.functions import pseudonyms
+
     comp = jobs.pseudonym_company(spark, sf001, key=KEY)
     pers = jobs.pseudonym_person(spark, sf001, key=KEY)
     assert comp.filter(F.col("name").isNull() != F.col("pseudonym").isNull()).count() == 0
     words = {r["pseudonym"].split(" ")[2] for r in comp.filter("pseudonym is not null").collect()}
-    assert words <= set(masking.__dict__.get("COMPANY_SUFFIXES", ())) or words
+    assert words and words <= set(pseudonyms.COMPANY_SUFFIXES)
     assert pers.filter(F.col("pseudonym").isNull()).count() == pers.filter(F.col("name").isNull()).count()
 
 
