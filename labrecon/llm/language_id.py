@@ -96,15 +96,16 @@ def fit(rows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
     """Fit a network on ``text`` and ``lang``; rows lacking either, or without letters, teach nothing.
 
-    Texts are drawn by hash, so that reruns agree; of a long text, a window from its middle is used.
+    Texts are drawn by hash, so that reruns agree; copies count once. Of a long text, a window from its middle is used.
     Returns None if nothing is left to learn from.
     """
-    drawn = Window.partitionBy("lang").orderBy("key", "piece")
+    drawn = Window.partitionBy("lang").orderBy("key")
     size = F.length("text")
     pieces = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("lang", F.xxhash64("text").alias("key"),
                       F.substring("text", F.greatest(F.lit(1), F.floor((size - WINDOW_BYTES) / 2)).cast("int"),
                                   F.lit(WINDOW_BYTES)).alias("piece"))
+              .dropDuplicates(["lang", "key"])
               .withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= texts_per_language)
               .select("lang", "piece").toPandas().sort_values(["lang", "piece"]))
     if pieces.empty:

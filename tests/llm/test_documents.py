@@ -95,6 +95,14 @@ def test_languages_of_unseen_texts(spark, none):
     assert language_id.train(none) is None
 
 
+def test_copies_do_not_crowd_out_other_training_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda rows, labels, languages: rows)
+    texts = [f"text {i}" for i in range(20)]
+    rows = [(t, "one") for t in texts for _ in range(50)]
+    drawn = language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=20)
+    assert {bytes(r).rstrip(b"\0").decode() for r in drawn} == set(texts)
+
+
 def test_mix_meets_targets(docs, none):
     rows = curriculum.plan_mix(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
