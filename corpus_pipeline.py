@@ -1,6 +1,7 @@
 """From raw documents to token ids: identify languages, drop near copies, cut repeated passages, mix sources, encode.
 
 Each stage takes the documents its predecessor kept, and is written before the next one reads it.
+Documents may lack a ``doc_id`` or share one; until they are encoded, a number of their own tells them apart.
 """
 
 from __future__ import annotations
@@ -15,11 +16,28 @@ from labrecon.session import scratch_path, work_dir
 
 #: Texts whose best language is less likely than this are no language the labels know.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Column with each row's own number.
+ROW = "input_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers. New ones are written first, so that every reader sees the same."""
+    if ROW in docs.columns:
+        return docs
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Row numbers as ``doc_id``, and the texts."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters or without a recognisable language; fill in missing languages."""
     network = language_id.train(docs)
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     if network is None:
         return docs
     found = docs.withColumn("found", language_id.identify(F.col("text"), network))
@@ -29,17 +47,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are alike, directly or by links, keep the one with the smallest id."""
-    surplus = parity_join.similar_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    groups = parity_join.similar_components(by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    # Rows without an id come after all others.
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(place)[ROW].alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once. Documents of which nothing is left go."""
+    """Cut passages that stand in an earlier place, too. Documents of which nothing is left go."""
     work_dir(spark)
-    cut = repeated_passages.remove_repeated(docs).where("n_removed > 0")
+    docs = numbered(docs)
+    cut = repeated_passages.remove_repeated(by_row(docs), keep_first=True).where("n_removed > 0")
     # A cut may leave part of a character, which is dropped.
     left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    joined = docs.join(cut.select("doc_id", left.alias("left")).dropDuplicates(["doc_id"]), "doc_id", "left")
+    joined = docs.join(cut.select(F.col("doc_id").alias(ROW), left.alias("left")), ROW, "left")
     text = F.coalesce("left", "text")
     return (joined.where(F.col("left").isNull() | F.col("left").rlike(r"\S"))
             .withColumns({"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length(text))})

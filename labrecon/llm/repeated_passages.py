@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,10 +84,13 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             first, size = i + 1, 0
 
 
-def _repeated_windows(around: list[bytes], before: np.ndarray, bucket: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(around: list[bytes], before: np.ndarray, bucket: np.ndarray, length: int,
+                      places: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor's surroundings, the first and last window that another of its bucket has too (-1: none).
 
     ``before`` tells how many bytes precede the anchor; only windows with the anchor at the same place can be equal.
+    With ``places``, the anchors' texts and positions in ascending order, only windows count whose first place is in
+    another text or ends before they start.
     """
     reach = length - length // 2
     hashes = np.zeros((len(around), reach + 1), np.uint64)
@@ -103,18 +107,25 @@ def _repeated_windows(around: list[bytes], before: np.ndarray, bucket: np.ndarra
     for shift in range(reach + 1):
         found = np.flatnonzero(hashes[:, shift])
         key = scramble(hashes[found, shift] + bucket[found])
-        order = np.argsort(key)
+        order = np.argsort(key, kind="stable")
         same = key[order][1:] == key[order][:-1]
-        twice = found[order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]]
+        if places is None:
+            twice = found[order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]]
+        else:
+            member = found[order]
+            leader = member[np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(len(member))))]
+            text, at = places
+            twice = member[(text[member] != text[leader]) | (at[member] - at[leader] >= length)]
         first[twice] = before[twice] - shift
         last[twice] = np.where(last[twice] < 0, before[twice] - shift, last[twice])
     return first, last
 
 
-def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES, keep_first: bool = False) -> DataFrame:
     """``doc_id`` and ``spans``, byte ranges (start, end) that cover all strings of ``length`` bytes found elsewhere.
 
-    ``docs`` has ``doc_id`` and ``raw`` (binary). Spans may overlap; rows without any have NULL.
+    ``docs`` has ``doc_id`` and ``raw`` (binary). Spans may overlap; rows without any have NULL. With ``keep_first``,
+    the first place of a string, by ``doc_id`` and position, isn't covered on its account, nor are places that overlap it.
     """
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +136,12 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(ids[first + text].astype(np.int64)),
                                                   pa.array(at.astype(np.int32))], ["gram", "doc_id", "at"])
 
+    def surroundings(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else ((),) * 5
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                          ["gram", "doc_id", "start", "before", "around"])
+
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Surroundings met twice in a batch are repeated throughout: they're answered here, and one is sent on."""
         back = length - length // 2
@@ -135,19 +152,29 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
                 for a in anchors.as_py() or ():
                     start = max(0, a["at"] - back)
                     rows.append((a["gram"], key.as_py(), start, a["at"] - start, text[start:a["at"] + length]))
+            if keep_first:
+                first: dict[tuple, tuple] = {}
+                for r in sorted(rows, key=lambda r: (r[1], r[2])):
+                    first.setdefault((r[0], r[3], r[4]), r)
+                leaders = [first[r[0], r[3], r[4]] for r in rows]
+                sent = [r if r[1] == f[1] and r[2] - f[2] < length else (None, r[1], r[2], len(r[4]), None)
+                        for r, f in zip(rows, leaders, strict=True)]
+                yield surroundings(sent)
+                continue
             seen = Counter((r[0], r[3], r[4]) for r in rows)
             sent = [r if seen[r[0], r[3], r[4]] == 1 else (None, r[1], r[2], len(r[4]), None) for r in rows]
             sent += [(gram, None, 0, before, text) for (gram, before, text), n in seen.items() if n > 1]
-            columns = zip(*sent, strict=True) if sent else ((),) * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["gram", "doc_id", "start", "before", "around"])
+            yield surroundings(sent)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if rows is None or not len(rows):
             return
-        rows = rows.sort_by("gram")
+        if keep_first:
+            rows = rows.append_column("at", pc.add(rows["start"], rows["before"]))
+            rows = rows.sort_by([("gram", "ascending"), ("doc_id", "ascending"), ("at", "ascending")])
+        else:
+            rows = rows.sort_by("gram")
         gram = rows["gram"].to_numpy()
         edges = np.flatnonzero(np.diff(gram)) + 1
         cuts, at = [0], 0
@@ -157,8 +184,9 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             cuts.append(at)
         for begin, end in zip(cuts, cuts[1:], strict=False):
             part = rows.slice(begin, end - begin)
+            places = (part["doc_id"].to_numpy(), part["at"].to_numpy()) if keep_first else None
             first, last = _repeated_windows(part["around"].to_pylist(), part["before"].to_numpy().astype(np.int64),
-                                            gram[begin:end].view(np.uint64), length)
+                                            gram[begin:end].view(np.uint64), length, places)
             hit = np.flatnonzero((first >= 0) & part["doc_id"].is_valid().to_numpy())
             start = part["start"].to_numpy()[hit]
             yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(hit)).combine_chunks(), pa.array((start + first[hit]).astype(np.int32)),
@@ -179,11 +207,12 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
-def remove_repeated(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = MATCH_BYTES, keep_first: bool = False) -> DataFrame:
     """Take out every byte that lies in a string of ``length`` bytes which also starts elsewhere in ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``. Matches are sought in UTF-8 bytes, within and between texts, on
-    the text as given; all places of a repeated passage go. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
+    the text as given; all places of a repeated passage go or, with ``keep_first``, all but the first by ``doc_id``
+    and position, so that whatever is cut still stands somewhere. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept`` (binary: a cut may split a character). NULL texts are
     empty. Repeated rows repeat each other; different texts need different ids. Rows without ``doc_id``
     neither match nor lose anything. Other columns are ignored.
@@ -207,5 +236,5 @@ def remove_repeated(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(repeated_spans(docs, length), "doc_id", "left").select("doc_id", "raw", "spans")
+    return (docs.join(repeated_spans(docs, length, keep_first), "doc_id", "left").select("doc_id", "raw", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
