@@ -71,7 +71,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, as often as their source's weight asks for."""
-    return curriculum.in_training_order(docs, curriculum.plan_mix(docs))
+    docs = numbered(docs)
+    # Documents without an id queue up by row number, or they would all stand together.
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", ROW))
+    return curriculum.in_training_order(docs, curriculum.plan_mix(named, carry=[ROW]), ROW)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline. All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from labrecon.llm import repeated_passages
@@ -46,3 +47,10 @@ def test_first_place_of_a_passage_stays(spark):
     found = repeated_passages.remove_repeated(docs, keep_first=True).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(expected))
     assert expected[0] == "x" * 200
+
+
+def test_mix_takes_each_row_as_often_as_planned(spark):
+    rows = [(7, f"short text {i}") for i in range(5)] + [(None, f"nameless text {i}") for i in range(5)] + [(i, f"text number {i}") for i in range(10, 20)]
+    found = Counter(r.text for r in corpus_pipeline.mix_sources(spark, corpus(spark, rows), "").collect())
+    # The only source is taken one and a half times.
+    assert set(found) == {t for _, t in rows} and set(found.values()) == {1, 2} and found.total() == 30
