@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from labrecon.llm import bpe, curriculum, language_id, parity_join, repeated_passages
 from labrecon.session import scratch_path, work_dir
 
-#: Texts whose best language is less likely than this are no language the labels know.
-LEAST_LANGUAGE_SCORE = 0.3
 #: Column with each row's own number.
 ROW = "input_row"
 
@@ -35,13 +33,13 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a recognisable language; fill in missing languages."""
+    """Drop texts without letters or in no language that the labels know; fill in missing languages."""
     network = language_id.train(docs)
     docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     if network is None:
         return docs
     found = docs.withColumn("found", language_id.identify(F.col("text"), network))
-    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & language_id.is_familiar(F.col("text"), network))
     return kept.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
 
 

@@ -5,23 +5,34 @@ strongest response in the window, and a softmax layer turns these into language
 probabilities. A filter's response is a sum of one learned number per byte and
 place, so both training and prediction are table look-ups in numpy. Whole texts
 are cut into windows of fixed length, whose probabilities are averaged.
+
+The network always prefers some language. Whether a text is in any of them is told by its
+trigrams: of a text in a known language, nearly all occur in that language's training texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labrecon.llm.text_hashing import scramble
+
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 #: The network is fitted on at most so many texts of each language, one window of each.
 TEXTS_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
+#: Trigrams are told apart by so many bits of a hash.
+TRIGRAM_BITS = 20
+#: One training text in so many is held out to see how familiar texts of known languages are.
+HELD_OUT = 5
+#: So large a share of the held-out texts may be less familiar than a text has to be.
+STRANGE_SHARE = 0.01
 
 
 def windows(raw: bytes) -> np.ndarray:
@@ -38,6 +49,9 @@ class ByteNetwork:
     filters: list[np.ndarray]
     weights: np.ndarray
     bias: np.ndarray
+    #: By language, which trigrams occur in its training texts; and the least share of them in a text of a known language.
+    trigrams: list[np.ndarray] = field(default_factory=list)
+    least_familiar: float = 0.0
 
     def responses(self, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Each filter's response at every place of every row."""
@@ -52,6 +66,28 @@ class ByteNetwork:
         return softmax(np.maximum(pooled, 0) @ self.weights + self.bias)
 
 
+def trigrams_of(text: str) -> np.ndarray:
+    """The hashed runs of three bytes of a text in lower case, after a blank."""
+    raw = np.frombuffer(b" " + text.lower().encode() + b" ", np.uint8).astype(np.uint64)
+    return (scramble((raw[:-2] << np.uint64(16)) + (raw[1:-1] << np.uint64(8)) + raw[2:]) >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
+
+
+def familiarity(text: str, trigrams: list[np.ndarray]) -> float:
+    """The largest share of a text's trigrams that one language knows."""
+    found = trigrams_of(text)
+    return max(float(known[found].mean()) for known in trigrams) if len(found) else 0.0
+
+
+def learn_trigrams(pieces: list[str], labels: np.ndarray, languages: int) -> tuple[list[np.ndarray], float]:
+    """Each language's trigrams, and how familiar a text must be, from texts that were held out."""
+    trigrams = [np.zeros(1 << TRIGRAM_BITS, bool) for _ in range(languages)]
+    held_out = np.arange(len(pieces)) % HELD_OUT == HELD_OUT - 1
+    for i in np.flatnonzero(~held_out):
+        trigrams[labels[i]][trigrams_of(pieces[i])] = True
+    shares = [familiarity(pieces[i], trigrams) for i in np.flatnonzero(held_out)]
+    return trigrams, float(np.quantile(shares, STRANGE_SHARE)) if shares else 0.0
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -112,7 +148,12 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
         return None
     languages = sorted(pieces.lang.unique())
     rows = np.concatenate([windows(p.encode())[:1] for p in pieces.piece])
-    return fit(rows, np.searchsorted(languages, pieces.lang), languages)
+    labels = np.searchsorted(languages, pieces.lang)
+    network = fit(rows, labels, languages)
+    # Sorted texts would hold out similar ones together.
+    order = np.random.default_rng(5).permutation(len(pieces))
+    network.trigrams, network.least_familiar = learn_trigrams([pieces.piece.iloc[i] for i in order], labels[order], len(languages))
+    return network
 
 
 def identify(text: Column, network: ByteNetwork | None) -> Column:
@@ -138,3 +179,13 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
     if network is None:
         return unknown
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
+
+
+def is_familiar(text: Column, network: ByteNetwork) -> Column:
+    """Whether a text is in one of the network's languages, rather than in another or none. False for NULL."""
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array([t.is_valid and familiarity(t.as_py(), network.trigrams) >= network.least_familiar for t in texts], pa.bool_())
+
+    return judge(text)

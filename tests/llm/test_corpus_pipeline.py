@@ -9,8 +9,8 @@ from labrecon.llm import repeated_passages
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
 
-def invented(rng, n):
-    return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(n))
+def invented(rng, n, letters="abcdefgh"):
+    return " ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(n))
 
 
 def corpus(spark, rows):
@@ -54,3 +54,18 @@ def test_mix_takes_each_row_as_often_as_planned(spark):
     found = Counter(r.text for r in corpus_pipeline.mix_sources(spark, corpus(spark, rows), "").collect())
     # The only source is taken one and a half times.
     assert set(found) == {t for _, t in rows} and set(found.values()) == {1, 2} and found.total() == 30
+
+
+def test_junk_and_unknown_languages_go(spark):
+    rng = random.Random(8)
+    lexicon = {lang: [invented(rng, 1, letters) for _ in range(60)] for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"), ("cc", "ijklmnop"))}
+    draw = lambda lang: " ".join(rng.choices(lexicon[lang], k=60))
+    labelled = [(i, draw(lang), lang, "s", 0) for i, lang in enumerate(["aa", "bb"] * 150)]
+    fresh = [(1000 + i, draw("aa"), None, "s", 0) for i in range(40)]
+    strange = [(2000 + i, draw("cc"), None, "s", 0) for i in range(40)]
+    junk = [(3000 + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789+/", k=300)), None, "s", 0) for i in range(40)]
+    found = Counter()
+    for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(labelled + fresh + strange + junk, SCHEMA), "").collect():
+        found[r.doc_id // 1000] += 1
+        assert r.lang == "aa" or r.doc_id < 1000
+    assert found[0] >= 290 and found[1] >= 38 and not found[2] and not found[3]

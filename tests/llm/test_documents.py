@@ -96,10 +96,11 @@ def test_languages_of_unseen_texts(spark, none):
 
 
 def test_copies_do_not_crowd_out_other_training_texts(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "fit", lambda rows, labels, languages: rows)
+    drawn, fit = [], language_id.fit
+    monkeypatch.setattr(language_id, "fit", lambda rows, *others: drawn.extend(rows) or fit(rows, *others))
     texts = [f"text {i}" for i in range(20)]
     rows = [(t, "one") for t in texts for _ in range(50)]
-    drawn = language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=20)
+    language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=20)
     assert {bytes(r).rstrip(b"\0").decode() for r in drawn} == set(texts)
 
 
