@@ -19,6 +19,8 @@ from labrecon.session import scratch_path
 
 #: Ends a text and fills up its last record; no byte of UTF-8 has this value.
 END_BYTE = b"\xff"
+#: The same for ids of two bytes: 65,535, which is above the ids of the vocabulary.
+END_ID = b"\xff\xff"
 ROUNDS = 4
 
 
@@ -43,7 +45,8 @@ def pack_ids(ids: Column) -> Column:
     def pack(lists: pa.Array) -> pa.Array:
         return pa.array([None if x.as_py() is None else np.array(x.as_py(), "<u2").tobytes() for x in lists], pa.binary())
 
-    return pack(ids)
+    # Or Spark would repeat this, and what made the ids, for each filter on the result.
+    return pack.asNondeterministic()(ids)
 
 
 def write_shards(docs: DataFrame, path: str, record_bytes: int = 2048, stride: int = 16_384, key: int = 1,

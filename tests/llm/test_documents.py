@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from labrecon.llm import (bpe, curriculum, language_id, lm_scoring, parity_join, permutation_index, perspectives,
+from labrecon.llm import (bpe, curriculum, jobs, language_id, lm_scoring, parity_join, permutation_index, perspectives,
                           repeated_passages, spot_signatures, training_shards)
 
 SCHEMA = "doc_id long, text string, lang string, source string, word string, key long"
@@ -152,6 +152,16 @@ def test_shards_round_trip(spark, docs, texts, none, tmp_path):
     assert training_shards.write_shards(tokens(none), str(tmp_path / "b")).count() == 0
 
 
+def test_training_records_hold_token_ids(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    back = {}
+    for r in sorted(jobs.training_records(spark, str(tmp_path)).collect(), key=lambda r: r.piece):
+        back[r.doc_id] = back.get(r.doc_id, b"") + bytes(r.record[:r.n_bytes])
+    tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), docs)
+    ids = {r.doc_id: r.ids for r in docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).collect()}
+    assert {k: [*memoryview(v).cast("H")] for k, v in back.items()} == {k: [*v, 65535] for k, v in ids.items()}
+
+
 def test_nearest_vectors(spark):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(1500)]
