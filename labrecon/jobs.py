@@ -26,6 +26,14 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "lab_companies"), read_table(spark, folder, "claims"))
 
 
+def _claimed(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.claimed_postings(read_table(spark, folder, "postings"), read_table(spark, folder, "claims"))
+
+
+def _types(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.posting_types(read_table(spark, folder, "postings"))
+
+
 # -- ledger -------------------------------------------------------------------------------------
 
 def dedup_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,33 +69,39 @@ def unremitted_charges_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unremitted_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unremitted_payments(_lines(spark, folder))
+    return ledger.unremitted_payments(_lines(spark, folder), types=_types(spark, folder))
 
 
 def unremitted_payments_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unremitted_payments(_lines(spark, folder), exact_types=True)
+    return ledger.unremitted_payments(_lines(spark, folder), True, _types(spark, folder))
 
 
 def billable_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.billable_lines(_lines(spark, folder))
+    return ledger.billable_lines(_lines(spark, folder), types=_types(spark, folder))
 
 
 def billable_lines_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.billable_lines(_lines(spark, folder), exact_types=True)
+    return ledger.billable_lines(_lines(spark, folder), True, _types(spark, folder))
 
 
 def latest_billable(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.latest_billable(ledger.billable_lines(_lines(spark, folder)))
+    t = _tables(spark, folder)
+    return ledger.newest_lines(t.postings, t.lab_charges, t.lab_companies, t.claims)
 
 
 def latest_billable_with_payer(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.with_payer(ledger.latest_billable(ledger.billable_lines(_lines(spark, folder))))
+    return extract.latest_with_payer(_tables(spark, folder))
 
 
 # -- advice -------------------------------------------------------------------------------------
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return advice.enriched_advices(read_table(spark, folder, "remit_advices"), _lines(spark, folder))
+    return advice.ledger_advices(read_table(spark, folder, "remit_advices"), read_table(spark, folder, "postings"),
+                                 read_table(spark, folder, "lab_charges"), read_table(spark, folder, "lab_companies"))
+
+
+def _posted_advices(spark: SparkSession, folder: str) -> DataFrame:
+    return advice.posted_advices(read_table(spark, folder, "remit_advices"), read_table(spark, folder, "postings"))
 
 
 def valid_advices(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +117,7 @@ def latest_advice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advice_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return advice.advice_lists(_enriched(spark, folder))
+    return advice.advice_lists(_posted_advices(spark, folder))
 
 
 def normalized_advice_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +197,7 @@ def posting_type_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payments_by_payer_month(ledger.payer_payments(_lines(spark, folder)))
+    return reports.payments_by_payer_month(ledger.payer_payments(_claimed(spark, folder)))
 
 
 def unremitted_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,12 +235,12 @@ def diagnosis_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advice_code_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.advice_code_counts(_enriched(spark, folder))
+    return reports.advice_code_counts(_posted_advices(spark, folder))
 
 
 def advice_codes_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     return reports.advice_codes_by_payer(
-        reports.enriched_with_payer(read_table(spark, folder, "remit_advices"), _lines(spark, folder)))
+        reports.enriched_with_payer(read_table(spark, folder, "remit_advices"), _claimed(spark, folder)))
 
 
 def top_advice_codes_per_payer(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +248,7 @@ def top_advice_codes_per_payer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_advice_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_frequent_advice_codes(_enriched(spark, folder))
+    return reports.approx_frequent_advice_codes(_posted_advices(spark, folder))
 
 
 def remittance_lag_by_payer(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,8 +392,7 @@ def remittance_linked_keys(spark: SparkSession, folder: str) -> DataFrame:
 def denial_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from labrecon.plans import scoring
     t = _tables(spark, folder)
-    lines = extract.materialized_lines(t)
-    return scoring.denial_risk_scoring(extract.keyed_extract(t, lines=lines), denials.denied_tests(t.remit_advices, lines))
+    return scoring.denial_risk_scoring(extract.keyed_extract(t), denials.denied_tests(t.remit_advices, extract.lines_of(t)))
 
 
 def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = None) -> DataFrame:

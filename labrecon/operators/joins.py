@@ -16,14 +16,14 @@ def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_k
 
     A NULL key can never match, but a plain join hashes every NULL-key row to
     the same partition. Here the join key of such a row is replaced by a
-    hash of the row and a flag keeps it from matching, so the rows spread
-    evenly and the input is read and shuffled once. ``right`` must not share
+    hash of its first column, an id, and a flag keeps it from matching, so the rows
+    spread evenly and the input is read and shuffled once. ``right`` must not share
     column names with ``left`` other than through ``right_key``; the right
     key column is dropped from the result.
     """
     right_cols = [c for c in right.columns if c != right_key]
     key_type = left.schema[left_key].dataType
-    salt = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]).cast(key_type)
+    salt = F.xxhash64(F.col(f"`{left.columns[0]}`")).cast(key_type)
     lhs = left.withColumns({"__jn": F.col(left_key).isNull(), "__jk": F.coalesce(F.col(left_key), salt)})
     rhs = right.withColumns({"__rn": F.lit(False), "__rk": F.col(right_key).cast(key_type)})
     joined = lhs.join(rhs, (lhs["__jn"] == rhs["__rn"]) & (lhs["__jk"] == rhs["__rk"]), "left")

@@ -3,8 +3,8 @@
 The billing system reports some multi-valued facts as ';'-joined text (the
 codes of a remittance, the types of a charge). Rows are first counted per
 (group, entry) with a map-side combine, so a group with millions of equal
-entries reaches the reducer as a handful of (entry, count) rows; the list is
-then rebuilt in order by repeating each entry ``count`` times.
+entries reaches the reducer as a handful of (entry, count) rows. The list is
+then written in order as text, each entry ``count`` times; no array of all entries is built.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ def ordered_list(df: DataFrame, group: Sequence[str], entry: Column, sort_keys:
     collected = counted.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.when(F.col("__entry").isNotNull(), item))).alias("__items"),
         F.sum("__n").alias("__rows"))
-    expanded = F.flatten(F.transform("__items", lambda it: F.array_repeat(it["__e"], it["__c"].cast("int"))))
+    run = lambda it: F.concat(F.repeat(F.concat(it["__e"], F.lit(sep)), (it["__c"] - 1).cast("int")), it["__e"])
     out = collected.select(
         *group,
-        F.when(F.size("__items") > 0, F.array_join(expanded, sep)).alias(list_col),
+        F.when(F.size("__items") > 0, F.array_join(F.transform("__items", run), sep)).alias(list_col),
         F.aggregate("__items", F.lit(0).cast("long"), lambda acc, it: acc + it["__c"]).alias("__cnt"),
         F.col("__rows"))
     out = out.withColumnRenamed("__cnt", count_col) if count_col else out.drop("__cnt")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from labrecon.functions.text import fold, is_blank, without_spaces
 from labrecon.functions.types import PAYMENT
+from labrecon.operators.joins import left_join_non_null
 from labrecon.operators.lists import ordered_list
 from labrecon.operators.topn import latest_per_key
+from labrecon.plans.ledger import charge_keys, dedup_postings
 
 ENRICHED_COLUMNS = ("charge_key", "transaction_id", "remittance_id", "code", "sequence", "post_date", "type_id")
 
@@ -35,6 +37,25 @@ def enriched_advices(remit_advices: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("claimtransactionremittanceid").alias("remittance_id"), "code", "sequence", "post_date", "type_id")
 
 
+def ledger_advices(remit_advices: DataFrame, postings: DataFrame, lab_charges: DataFrame,
+                   lab_companies: DataFrame) -> DataFrame:
+    """The rows of ``enriched_advices`` straight from the source tables: only advised postings look up their charge."""
+    posted = dedup_postings(postings.select(F.col("id"), F.col("transactionid").alias("on_charge"), "type", "postdate"))
+    advised = (valid_advices(remit_advices).join(posted, F.col("transactiondetailid") == F.col("id")).drop("id"))
+    keys = charge_keys(lab_charges, lab_companies, folded=True)
+    return left_join_non_null(advised, keys, "on_charge", "charge_id").select(
+        F.coalesce("charge_key", F.lit("")).alias("charge_key"), F.col("transactiondetailid").alias("transaction_id"),
+        F.col("claimtransactionremittanceid").alias("remittance_id"), "code", "sequence",
+        F.col("postdate").alias("post_date"), F.col("type").alias("type_id"))
+
+
+def posted_advices(remit_advices: DataFrame, postings: DataFrame) -> DataFrame:
+    """Valid advices whose posting exists, without the posting's fields: enough for lists and counts of codes."""
+    return (valid_advices(remit_advices).join(postings.select(F.col("id").alias("transactiondetailid")), "transactiondetailid", "left_semi")
+            .select(F.col("transactiondetailid").alias("transaction_id"),
+                    F.col("claimtransactionremittanceid").alias("remittance_id"), "code"))
+
+
 def latest_advice(enriched: DataFrame) -> DataFrame:
     """Per charge key, the advice with the highest posting id, then code, then sequence (NULL lowest).
 
@@ -65,21 +86,25 @@ def normalized_advice_codes(remit_advices: DataFrame) -> DataFrame:
             .select("code", without_spaces("code").alias("code_nospace"), "row_count"))
 
 
-def attach_advice(latest: DataFrame, latest_adv: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add ``remittance_id``, ``remittance_date`` and ``advice_list`` to winning lines, by charge key.
+def attach_latest_advice(latest: DataFrame, latest_adv: DataFrame) -> DataFrame:
+    """Add ``remittance_id`` and ``remittance_date`` to winning lines, by charge key.
 
     The remittance date is the winner's own post date when it is a payment,
-    else the post date of the key's latest advice. A payment without codes
-    reports 'PWA'.
+    else the post date of the key's latest advice.
     """
     adv = latest_adv.select("charge_key", "remittance_id", F.col("post_date").alias("advice_date"))
-    joined = latest.join(adv, "charge_key", "left")
-    lst = lists.select(F.col("remittance_id").alias("r_id"), "advice_list")
-    joined = joined.join(lst, joined["remittance_id"] == lst["r_id"], "left").drop("r_id")
-    is_payment = F.col("type_id") == PAYMENT
-    return (joined
-            .withColumn("remittance_date", F.when(is_payment, F.col("post_date")).otherwise(F.col("advice_date")))
-            .withColumn("advice_list",
-                        F.when(is_payment & (F.col("advice_list").isNull() | (F.col("advice_list") == "")),
-                               F.lit(PAYMENT_WITHOUT_ADVICE)).otherwise(F.col("advice_list")))
-            .drop("advice_date"))
+    return latest.join(adv, "charge_key", "left").withColumn(
+        "remittance_date", F.when(F.col("type_id") == PAYMENT, F.col("post_date")).otherwise(F.col("advice_date"))).drop("advice_date")
+
+
+def attach_advice_lists(latest: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the ``advice_list`` of each winning line's remittance. A payment without codes reports 'PWA'."""
+    joined = left_join_non_null(latest, lists.select(F.col("remittance_id").alias("r_id"), "advice_list"), "remittance_id", "r_id")
+    missing = F.col("advice_list").isNull() | (F.col("advice_list") == "")
+    return joined.withColumn("advice_list", F.when((F.col("type_id") == PAYMENT) & missing, F.lit(PAYMENT_WITHOUT_ADVICE))
+                             .otherwise(F.col("advice_list")))
+
+
+def attach_advice(latest: DataFrame, latest_adv: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``remittance_id``, ``remittance_date`` and ``advice_list`` to winning lines."""
+    return attach_advice_lists(attach_latest_advice(latest, latest_adv), lists)

@@ -2,10 +2,10 @@
 
 A charge's diagnosis list joins its non-NULL codes ordered by sequence (NULL
 first), ties by comparison form then spelling, with ';', cut to 1000
-characters. Every entry after the first adds at least its ';', so only the
-first 1001 entries can reach the cut: the list is built from those (an exact
-bound, applied per map task before the shuffle), while the code count uses
-all rows.
+characters. Every entry after the first adds at least its ';', so nothing but
+the ';' after the 1000th entry can still come before the cut. The list is built
+from 1000 entries, which Spark picks per map task before the shuffle, and the
+code count, which uses all rows, tells whether that ';' follows.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ def _dx_order() -> list:
 def diagnosis_lists(charge_dx: DataFrame) -> DataFrame:
     """``charge_id, dx_list, dx_count`` for every charge id present in ``charge_dx``."""
     coded = charge_dx.filter(F.col("dxcode").isNotNull())
-    head = top_n_per_key(coded, ["transactionid"], _dx_order(), DX_LIST_MAX_CHARS + 1, rank_col="rank")
+    head = top_n_per_key(coded, ["transactionid"], _dx_order(), DX_LIST_MAX_CHARS, rank_col="rank")
     lists = head.groupBy("transactionid").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "dxcode"))),
                                  lambda it: it["dxcode"]), ";").alias("joined"))
     counts = charge_dx.groupBy("transactionid").agg(F.count("dxcode").alias("dx_count"))
     return counts.join(lists, "transactionid", "left").select(
         F.col("transactionid").alias("charge_id"),
-        F.substring("joined", 1, DX_LIST_MAX_CHARS).alias("dx_list"), "dx_count")
+        F.substring(F.concat("joined", F.when(F.col("dx_count") > DX_LIST_MAX_CHARS, ";").otherwise("")), 1, DX_LIST_MAX_CHARS)
+        .alias("dx_list"), "dx_count")
 
 
 def primary_diagnoses(charge_dx: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """The billing extract: one row per billed lab test.
 
-Dataflow (one lazy plan; ``lines`` is shared by every branch)::
+Dataflow::
 
-    lines    = posting_lines(postings, lab_charges, lab_companies, claims)
-    billable = charge_lines(lines) + unremitted_payments(lines)
-    latest   = newest billable line per charge key, kept when its claim names a payer
-    advised  = valid advices joined to their posting's line
-    extract  = latest + latest advice per key + its remittance's code list
-                      + primary diagnosis of the winning charge
-                      + payer / client / provider labels
+    latest  = newest billable line per charge key, kept when its claim names a payer
+    advised = latest + latest advice of the key, written to the shared work folder
+    extract = advised + code lists of the remittances it names + primary diagnosis
+                      of the winning charge + payer / client / provider labels
 
 Reductions happen before the joins: every join after the ranking sees one
-row per key, and the dimension labels are joined last.
+row per key, lists are built for the remittances that these rows name and no
+others, and the dimension labels are joined last.
 """
 
 from __future__ import annotations
@@ -29,18 +27,27 @@ def lines_of(t: BillingTables) -> DataFrame:
     return ledger.posting_lines(t.postings, t.lab_charges, t.lab_companies, t.claims)
 
 
-def latest_with_payer(t: BillingTables, exact_types: bool = False, lines: DataFrame | None = None) -> DataFrame:
-    lines = lines_of(t) if lines is None else lines
-    return ledger.with_payer(ledger.latest_billable(ledger.billable_lines(lines, exact_types)))
+def latest_with_payer(t: BillingTables, exact_types: bool = False) -> DataFrame:
+    return ledger.with_payer(ledger.newest_lines(t.postings, t.lab_charges, t.lab_companies, t.claims, exact_types))
+
+
+def _advised(t: BillingTables, exact_types: bool = False) -> DataFrame:
+    """Winning lines with ``remittance_id``, ``remittance_date`` and ``advice_list``.
+
+    The winning lines are written once (one row per test, not per posting), since they say
+    which remittances need a list. That also cuts the lineage that a lost executor would replay.
+    """
+    work_dir(t.postings.sparkSession)
+    enriched = advice.ledger_advices(t.remit_advices, t.postings, t.lab_charges, t.lab_companies)
+    latest = advice.attach_latest_advice(latest_with_payer(t, exact_types), advice.latest_advice(enriched)).checkpoint()
+    named = latest.select(F.col("remittance_id").alias("claimtransactionremittanceid")).distinct()
+    wanted = t.remit_advices.join(named, "claimtransactionremittanceid", "left_semi")
+    return advice.attach_advice_lists(latest, advice.advice_lists(advice.posted_advices(wanted, t.postings)))
 
 
 def latest_with_advice(t: BillingTables, exact_types: bool = False) -> DataFrame:
     """Winning line per key with its latest advice's remittance, remittance date and advice list."""
-    lines = lines_of(t)
-    latest = latest_with_payer(t, exact_types, lines)
-    enriched = advice.enriched_advices(t.remit_advices, lines)
-    out = advice.attach_advice(latest, advice.latest_advice(enriched), advice.advice_lists(enriched))
-    return out.select("charge_key", "charge_id", "type_id", "remittance_id", "remittance_date", "advice_list")
+    return _advised(t, exact_types).select("charge_key", "charge_id", "type_id", "remittance_id", "remittance_date", "advice_list")
 
 
 def latest_with_labels(t: BillingTables, exact_types: bool = False) -> DataFrame:
@@ -57,44 +64,18 @@ def latest_with_diagnosis(t: BillingTables, exact_types: bool = False) -> DataFr
     return out.select("charge_key", "charge_id", "diagnosis_code")
 
 
-def materialized_lines(t: BillingTables) -> DataFrame:
-    """``lines`` written once to the shared checkpoint folder.
-
-    The extract reads the lines four times (charges, payments, type flags,
-    advices). Materializing them replaces four scans and twelve shuffles of
-    the ledger by one, and cuts the lineage a lost executor would replay.
-    """
-    work_dir(t.postings.sparkSession)
-    return lines_of(t).checkpoint()
-
+def keyed_extract(t: BillingTables, exact_types: bool = False) -> DataFrame:
+    """The extract with its ``charge_key``."""
+    return describe(_advised(t, exact_types), t).select("charge_key", *EXTRACT_COLUMNS)
 
-def keyed_extract(t: BillingTables, exact_types: bool = False, lines: DataFrame | None = None) -> DataFrame:
-    """The extract with its ``charge_key``. The posting lines are materialized unless given."""
-    lines = materialized_lines(t) if lines is None else lines
-    latest = latest_with_payer(t, exact_types, lines)
-    enriched = advice.enriched_advices(t.remit_advices, lines)
-    return assemble(latest, enriched, enriched, t).select("charge_key", *EXTRACT_COLUMNS)
 
+def claims_extract(t: BillingTables, exact_types: bool = False) -> DataFrame:
+    """The extract's 13 columns, one row per charge key whose winning line names a payer."""
+    return keyed_extract(t, exact_types).select(*EXTRACT_COLUMNS)
 
-def claims_extract(t: BillingTables, exact_types: bool = False, materialize: bool = True) -> DataFrame:
-    """The extract's 13 columns, one row per charge key whose winning line names a payer.
-
-    With ``materialize`` (the default) the shared posting lines are
-    checkpointed first; without it the plan stays fully lazy.
-    """
-    return keyed_extract(t, exact_types, None if materialize else lines_of(t)).select(*EXTRACT_COLUMNS)
 
-
-def assemble(latest: DataFrame, enriched_by_key: DataFrame, enriched_by_remittance: DataFrame,
-             t: BillingTables) -> DataFrame:
-    """Attach advice, diagnosis and labels to winning lines (extract columns plus key and remittance id).
-
-    ``enriched_by_key`` must hold every enriched advice of the winners' keys
-    and ``enriched_by_remittance`` every enriched advice of the remittances
-    those advices name; the full enriched advices satisfy both.
-    """
-    out = advice.attach_advice(latest, advice.latest_advice(enriched_by_key), advice.advice_lists(
-        enriched_by_remittance))
-    out = diagnosis.attach_diagnosis(out, diagnosis.primary_diagnoses(t.charge_dx))
+def describe(advised: DataFrame, t: BillingTables) -> DataFrame:
+    """Add diagnosis and labels to winning lines."""
+    out = diagnosis.attach_diagnosis(advised, diagnosis.primary_diagnoses(t.charge_dx))
     return labels.attach_labels(out, labels.payer_labels(t.payers, t.financial_classes),
                                 labels.client_labels(t.client_accounts), labels.provider_labels(t.providers))

@@ -7,11 +7,11 @@ Lines are grouped by the charge key, so re-bills of one test compete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrecon.functions.keys import charge_key, charge_key_raw
-from labrecon.functions.types import CHARGE, PAYMENT, is_payment_type, is_remittance_type, type_code
+from labrecon.functions.types import CHARGE, PAYMENT, REMITTANCE, is_payment_type, is_remittance_type, type_code
 from labrecon.operators.joins import left_join_non_null
 from labrecon.operators.lists import ordered_list
 from labrecon.operators.topn import latest_per_key
@@ -76,6 +76,13 @@ def posting_lines(postings: DataFrame, lab_charges: DataFrame, lab_companies: Da
         F.col("amount").alias("amount"))
 
 
+def claimed_postings(postings: DataFrame, claims: DataFrame) -> DataFrame:
+    """Every distinct posting with its claim's payer, without looking up its charge."""
+    claim = claims.select(F.col("id").alias("k_id"), F.col("payerid").alias("payer_id"))
+    return left_join_non_null(dedup_postings(postings), claim, "claimid", "k_id").select(
+        F.col("id").alias("transaction_id"), F.col("type").alias("type_id"), "payer_id", F.col("postdate").alias("post_date"), "amount")
+
+
 def charge_lines(lines: DataFrame) -> DataFrame:
     """Charge postings (type 1), whatever the amount, charge or claim."""
     return lines.filter(F.col("type_id") == CHARGE)
@@ -92,33 +99,83 @@ def type_history(lines: DataFrame) -> DataFrame:
                         list_col="type_list", rows_col="line_count")
 
 
-def unremitted_charges(lines: DataFrame, exact_types: bool = False, with_type_list: bool = True) -> DataFrame:
-    """Charges with a payment-type line and no remittance-type line.
-
-    The test is a pair of boolean aggregates per charge (a plain hash
-    aggregate), not a search in a built string.
-    """
-    flags = (lines.filter(F.col("charge_id").isNotNull())
-             .groupBy("charge_id")
-             .agg(F.bool_or(is_payment_type(F.col("type_id"), exact_types)).alias("paid"),
-                  F.bool_or(is_remittance_type(F.col("type_id"), exact_types)).alias("remitted"))
-             .filter(F.col("paid") & ~F.col("remitted"))
-             .select("charge_id"))
-    if not with_type_list:
-        return flags
+def unremitted_charges(lines: DataFrame, exact_types: bool = False) -> DataFrame:
+    """``charge_id, type_list`` of charges with a payment-type line and no remittance-type line."""
     history = type_history(lines.filter(F.col("charge_id").isNotNull())).select("charge_id", "type_list")
-    return flags.join(history, "charge_id")
+    listed = F.concat(F.lit(";"), F.col("type_list"), F.lit(";"))
+    holds = lambda digit: listed.contains(f";{digit};" if exact_types else str(digit))
+    return history.filter(holds(PAYMENT) & ~holds(REMITTANCE))
+
+
+def _unremitted_ids(types: DataFrame, exact_types: bool) -> DataFrame:
+    """The charges of ``unremitted_charges`` alone: two flags for each charge, without building its list."""
+    return (types.filter(F.col("charge_id").isNotNull()).groupBy("charge_id").agg(*_flags(exact_types))
+            .filter("paid AND NOT remitted").select("charge_id"))
+
+
+def _flags(exact_types: bool) -> list[Column]:
+    return [F.bool_or(is_payment_type(F.col("type_id"), exact_types)).alias("paid"),
+            F.bool_or(is_remittance_type(F.col("type_id"), exact_types)).alias("remitted")]
+
 
+def posting_types(postings: DataFrame) -> DataFrame:
+    """``charge_id, type_id`` of every posting, for charges known or not."""
+    return postings.select(F.col("transactionid").alias("charge_id"), F.col("type").alias("type_id"))
 
-def unremitted_payments(lines: DataFrame, exact_types: bool = False) -> DataFrame:
-    """Payer payments on charges that were paid but never remitted."""
-    qualifying = unremitted_charges(lines, exact_types, with_type_list=False)
+
+def unremitted_payments(lines: DataFrame, exact_types: bool = False, types: DataFrame | None = None) -> DataFrame:
+    """Payer payments on charges that were paid but never remitted.
+
+    ``types`` (``charge_id, type_id``) tells which; ``posting_types`` gives them without building all lines again.
+    """
+    qualifying = _unremitted_ids(lines if types is None else types, exact_types)
     return payer_payments(lines).join(qualifying, "charge_id", "left_semi").select(*LINE_COLUMNS)
 
 
-def billable_lines(lines: DataFrame, exact_types: bool = False) -> DataFrame:
-    """Charge lines plus unremitted payments. The parts differ in type, so no posting repeats."""
-    return charge_lines(lines).unionByName(unremitted_payments(lines, exact_types))
+def billable_lines(lines: DataFrame, exact_types: bool = False, types: DataFrame | None = None) -> DataFrame:
+    """Charge lines, and payments as in ``unremitted_payments``. Only payments look their charge up."""
+    qualifying = _unremitted_ids(lines if types is None else types, exact_types).select(
+        F.col("charge_id").alias("unremitted_id"), F.lit(True).alias("unremitted"))
+    payment = (F.col("type_id") == PAYMENT) & (F.col("amount") < 0) & F.col("payer_id").isNotNull()
+    asking = (lines.select("transaction_id", *[c for c in LINE_COLUMNS if c != "transaction_id"])
+              .filter((F.col("type_id") == CHARGE) | payment)
+              .withColumn("asked_id", F.when(F.col("type_id") == PAYMENT, F.col("charge_id"))))
+    return (left_join_non_null(asking, qualifying, "asked_id", "unremitted_id")
+            .filter((F.col("type_id") == CHARGE) | F.col("unremitted")).select(*LINE_COLUMNS))
+
+
+def newest_lines(postings: DataFrame, lab_charges: DataFrame, lab_companies: DataFrame, claims: DataFrame,
+                 exact_types: bool = False) -> DataFrame:
+    """The rows of ``latest_billable``, from one pass over the ledger.
+
+    A first aggregate keeps, for each charge, its newest charge posting, its newest payer payment and
+    whether it was paid and remitted; a second one picks each charge key's newest line among them. Both
+    combine rows before the shuffle, so neither the standing-order charge nor the orphans on key ''
+    gather in one task. Copies of a posting change no maximum and no flag, so they need not be dropped.
+    """
+    claim = claims.select(F.col("id").alias("k_id"), F.col("payerid").alias("payer_id"),
+                          F.col("submitteddate").alias("submitted_date"))
+    rows = postings.select(F.col("id").alias("transaction_id"), "transactionid", F.col("type").alias("type_id"),
+                           F.col("postdate").alias("post_date"), "amount",
+                           F.when(F.col("type").isin(CHARGE, PAYMENT), F.col("claimid")).alias("claimid"))
+    line = F.struct("transaction_id", "post_date", "type_id", "payer_id", "submitted_date")
+    payment = (F.col("type_id") == PAYMENT) & (F.col("amount") < 0) & F.col("payer_id").isNotNull()
+    per_charge = left_join_non_null(rows, claim, "claimid", "k_id").groupBy("transactionid").agg(
+        F.max(F.when(F.col("type_id") == CHARGE, line)).alias("charged"),
+        F.max(F.when(payment, line)).alias("payment"), *_flags(exact_types))
+    charges = _charges_with_lab(lab_charges, lab_companies).select(
+        F.col("id").alias("c_id"), F.col("cpt").alias("cpt_code"), F.col("clientid").alias("client_id"),
+        F.col("providerid").alias("provider_id"),
+        charge_key(F.col("labtestidentifier"), F.col("lab_name"), F.col("procedureid")).alias("c_key"))
+    # Payments without a known charge never stand in for it.
+    stands_in = F.col("c_key").isNotNull() & F.col("paid") & ~F.col("remitted")
+    found = left_join_non_null(per_charge, charges, "transactionid", "c_id").select(
+        F.coalesce("c_key", F.lit("")).alias("charge_key"),
+        F.greatest("charged", F.when(stands_in, F.col("payment"))).alias("line"),
+        F.struct(F.when(F.col("c_key").isNotNull(), F.col("transactionid")).alias("charge_id"), "cpt_code", "client_id",
+                 "provider_id").alias("charge"))
+    return (found.filter(F.col("line").isNotNull()).groupBy("charge_key").agg(F.max(F.struct("line", "charge")).alias("newest"))
+            .select("charge_key", "newest.line.*", "newest.charge.*").select(*LATEST_COLUMNS))
 
 
 def latest_billable(billable: DataFrame) -> DataFrame:

@@ -91,6 +91,21 @@ def test_diagnosis_ties_nulls_and_cut(spark):
     assert prim == {1: "A", 2: None, 3: "z", 4: long_code[:1000]}
 
 
+def test_diagnosis_list_of_empty_codes(spark):
+    """A thousand blanks are as long as the list can be, so the last separator decides."""
+    for codes, length in ((999, 998), (1000, 999), (1001, 1000), (1500, 1000)):
+        t = build_tables(spark, {"charge_dx": [(1, i, "") for i in range(codes)]})
+        row = diagnosis.diagnosis_lists(t.charge_dx).first()
+        assert (row.dx_list, row.dx_count) == (";" * length, codes)
+
+
+def test_type_history_of_a_charge_with_many_postings(spark):
+    """A made-up standing order with 300,000 postings: two runs of equal types, written as text."""
+    lines = spark.range(300_000).selectExpr("1L AS charge_id", "IF(id % 3 = 0, 5, 1) AS type_id")
+    row = ledger.type_history(lines).first()
+    assert (row.type_list, row.line_count) == (";".join(["1"] * 200_000 + ["5"] * 100_000), 300_000)
+
+
 def test_empty_inputs_give_empty_extract(spark):
     t = build_tables(spark, {name: [] for name in ("postings", "remit_advices", "charge_dx")})
     assert extract.claims_extract(t).count() == 0
