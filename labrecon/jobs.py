@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labrecon.functions import pseudonyms
 from labrecon.plans import advice, changes, denials, diagnosis, extract, labels, ledger, masking, quality, reports
+from labrecon.session import scratch_path, work_dir
+from labrecon.sources import csv_export
+from labrecon.sources.outputs import write_table
 from labrecon.sources.schemas import EXTRACT_COLUMNS
 from labrecon.sources.tables import BillingTables, load_billing_tables, read_table
 
@@ -36,8 +39,10 @@ def _types(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- ledger -------------------------------------------------------------------------------------
 
-def dedup_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.dedup_postings(read_table(spark, folder, "postings"))
+def dedup_postings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger without copies, written as the table ``distinct_postings``."""
+    return write_table(ledger.dedup_postings(read_table(spark, folder, "postings")),
+                       os.path.join(_output_dir(spark, out_dir, "tables"), "distinct_postings"))
 
 
 def charge_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,12 +183,34 @@ def latest_with_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the extract --------------------------------------------------------------------------------
 
-def claims_extract(spark: SparkSession, folder: str) -> DataFrame:
+def _extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract for jobs that work on it: nothing is handed on."""
     return extract.claims_extract(_tables(spark, folder))
 
 
-def claims_extract_exact_types(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.claims_extract(_tables(spark, folder), exact_types=True)
+def _output_dir(spark: SparkSession, out_dir: str | None, kind: str) -> str:
+    """Where outputs go: ``out_dir``, or a folder below the shared work folder."""
+    return out_dir or os.path.join(work_dir(spark), kind)
+
+
+def _delivered(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write ``rows`` as the CSV output ``name`` and return them with their types, computed once for both."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    csv_export.write_csv(rows, _output_dir(spark, out_dir, "exports"), name)
+    return rows
+
+
+def claims_extract(spark: SparkSession, folder: str, out_dir: str | None = None, name: str = "claims_extract_rows") -> DataFrame:
+    """The extract, also written as the CSV output ``name``."""
+    return _delivered(_extract(spark, folder), out_dir, name)
+
+
+def claims_extract_exact_types(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               name: str = "claims_extract_exact_types") -> DataFrame:
+    return _delivered(extract.claims_extract(_tables(spark, folder), exact_types=True), out_dir, name)
 
 
 # -- reports ------------------------------------------------------------------------------------
@@ -252,35 +279,35 @@ def approx_frequent_advice_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remittance_lag_by_payer(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.remittance_lag_by_payer(claims_extract(spark, folder))
+    return reports.remittance_lag_by_payer(_extract(spark, folder))
 
 
 def remittance_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.remittance_lag_quantiles(claims_extract(spark, folder))
+    return reports.remittance_lag_quantiles(_extract(spark, folder))
 
 
 def extract_summary_by_payer_group(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.extract_summary_by_payer_group(claims_extract(spark, folder))
+    return reports.extract_summary_by_payer_group(_extract(spark, folder))
 
 
 def unremitted_by_client(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unremitted_by_client(claims_extract(spark, folder))
+    return reports.unremitted_by_client(_extract(spark, folder))
 
 
 def payer_mix_by_client(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payer_mix_by_client(claims_extract(spark, folder))
+    return reports.payer_mix_by_client(_extract(spark, folder))
 
 
 def provider_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.provider_volume(claims_extract(spark, folder))
+    return reports.provider_volume(_extract(spark, folder))
 
 
 def cpt_volume_by_payer_group(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cpt_volume_by_payer_group(claims_extract(spark, folder))
+    return reports.cpt_volume_by_payer_group(_extract(spark, folder))
 
 
 def remittances_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.remittances_by_month(claims_extract(spark, folder))
+    return reports.remittances_by_month(_extract(spark, folder))
 
 
 # -- denials, re-bills, open amounts, changes ------------------------------------------------------
@@ -312,9 +339,13 @@ def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.source_quality_report(_tables(spark, folder))
 
 
-def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orphan_postings(read_table(spark, folder, "postings"), read_table(spark, folder, "lab_charges"),
-                                   read_table(spark, folder, "claims"))
+def orphan_postings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantined postings, written as the table ``orphan_postings`` beside the clean ledger, ``clean_postings``."""
+    postings, tables = read_table(spark, folder, "postings"), _output_dir(spark, out_dir, "tables")
+    orphans = write_table(quality.orphan_postings(postings, read_table(spark, folder, "lab_charges"), read_table(spark, folder, "claims")),
+                          os.path.join(tables, "orphan_postings"))
+    write_table(quality.clean_postings(postings, orphans), os.path.join(tables, "clean_postings"))
+    return orphans
 
 
 # -- masking ------------------------------------------------------------------------------------
@@ -332,12 +363,15 @@ def masking_key(spark: SparkSession) -> str:
     return os.environ.get("LABRECON_MASKING_KEY") or _drawn_key(spark.sparkContext.applicationId)
 
 
-def claims_extract_masked(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.mask_columns(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
+def claims_extract_masked(spark: SparkSession, folder: str, key: str | None = None, out_dir: str | None = None,
+                          name: str = "claims_extract_masked_rows") -> DataFrame:
+    """The masked extract, also written as the CSV output ``name``."""
+    masked = masking.mask_columns(_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
+    return _delivered(masked, out_dir, name)
 
 
 def pseudonym_map(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    return masking.pseudonym_map(claims_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
+    return masking.pseudonym_map(_extract(spark, folder), masking.DEFAULT_SPECS, key or masking_key(spark))
 
 
 def pseudonym_company(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
@@ -349,7 +383,7 @@ def pseudonym_person(spark: SparkSession, folder: str, key: str | None = None) -
 
 
 def masked_disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return masking.disclosure_risk(claims_extract(spark, folder))
+    return masking.disclosure_risk(_extract(spark, folder))
 
 
 # -- exports and stored SQL ---------------------------------------------------------------------
@@ -357,22 +391,17 @@ def masked_disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
 def extract_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None,
                        name: str = "claims_extract.csv") -> DataFrame:
     """Write the extract as CSV (below the shared work folder unless ``out_dir``) and read it back."""
-    from labrecon.session import work_dir
-    from labrecon.sources import csv_export
-    target = out_dir or os.path.join(work_dir(spark), "exports")
-    ex = claims_extract(spark, folder)
-    path = csv_export.write_csv(ex, target, name)
+    ex = _extract(spark, folder)
+    path = csv_export.write_csv(ex, _output_dir(spark, out_dir, "exports"), name)
     return csv_export.read_csv(spark, path, ex.columns)
 
 
 def masked_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None, name: str = "claims_extract_masked.csv",
                       spec_path: str | None = None, key: str | None = None) -> DataFrame:
     """Write the extract as CSV, masked as the JSON file ``spec_path`` says, and read it back."""
-    from labrecon.session import work_dir
-    from labrecon.sources import csv_export
     specs = masking.read_specs(spark, spec_path, EXTRACT_COLUMNS) if spec_path else masking.DEFAULT_SPECS
-    masked = masking.mask_columns(claims_extract(spark, folder), specs, key or masking_key(spark))
-    path = csv_export.write_csv(masked, out_dir or os.path.join(work_dir(spark), "exports"), name)
+    masked = masking.mask_columns(_extract(spark, folder), specs, key or masking_key(spark))
+    path = csv_export.write_csv(masked, _output_dir(spark, out_dir, "exports"), name)
     return csv_export.read_csv(spark, path, masked.columns)
 
 
@@ -400,16 +429,13 @@ def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = Non
 
     Against the billing database use :func:`labrecon.sources.jdbc.sqlserver_reader` as the reader.
     """
-    from labrecon.session import scratch_path
     from labrecon.sources.jdbc import stage_sources as stage
-    target = target_dir or scratch_path(spark, "snapshot")
-    return stage(spark, lambda name: read_table(spark, folder, name), target)
+    return stage(spark, lambda name: read_table(spark, folder, name), _output_dir(spark, target_dir, "snapshot"))
 
 
 # -- streams --------------------------------------------------------------------------------------
 
 def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
-    from labrecon.session import scratch_path
     return state_dir or scratch_path(spark, name)
 
 

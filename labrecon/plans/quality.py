@@ -29,8 +29,6 @@ REFERENCES = (
     ("remit_advices", "transactiondetailid", "postings", "id"),
 )
 
-ORPHAN_REASONS = ("no_charge", "unknown_charge", "no_claim", "unknown_claim")
-
 
 def _check(table: str, name: str, bad: DataFrame) -> DataFrame:
     return bad.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
@@ -79,8 +77,6 @@ def orphan_postings(postings: DataFrame, lab_charges: DataFrame, claims: DataFra
     return marked.select("id", F.explode(reasons).alias("reason"), "transactionid", "claimid", "type", "postdate")
 
 
-def clean_postings(postings: DataFrame, lab_charges: DataFrame, claims: DataFrame) -> DataFrame:
-    """Distinct postings tied to a known charge and a known claim (the complement of the quarantine)."""
-    ledger = dedup_postings(postings)
-    orphans = orphan_postings(postings, lab_charges, claims).select("id").distinct()
-    return ledger.join(orphans, "id", "left_anti")
+def clean_postings(postings: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Distinct postings tied to a known charge and a known claim: those not among the ``orphans``."""
+    return dedup_postings(postings).join(orphans, "id", "left_anti")
