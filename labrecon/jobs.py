@@ -12,7 +12,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from labrecon.functions import pseudonyms
-from labrecon.plans import advice, changes, denials, diagnosis, extract, labels, ledger, masking, quality, reports
+from labrecon.plans import (advice, changes, coverage, denials, diagnosis, extract, labels, ledger, masking, payments, quality,
+                            release, reports)
 from labrecon.session import scratch_path, work_dir
 from labrecon.sources import csv_export
 from labrecon.sources.outputs import write_table
@@ -333,6 +334,22 @@ def extract_changes(spark: SparkSession, folder: str, since: str = "2025-01-01 0
     return changes.extract_changes(_tables(spark, folder), since)
 
 
+def payment_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_benchmarks(read_table(spark, folder, "postings"), read_table(spark, folder, "lab_charges"),
+                                       read_table(spark, folder, "claims"))
+
+
+def collections_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return payments.collections_forecast(t.postings, t.claims, t.payers, t.financial_classes)
+
+
+def extract_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    latest = ledger.newest_lines(t.postings, t.lab_charges, t.lab_companies, t.claims)
+    return coverage.extract_coverage(t.lab_charges, t.lab_companies, t.postings, latest)
+
+
 # -- quality ------------------------------------------------------------------------------------
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,6 +403,12 @@ def masked_disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
     return masking.disclosure_risk(_extract(spark, folder))
 
 
+def deidentified_extract(spark: SparkSession, folder: str, k: int = 11, out_dir: str | None = None) -> DataFrame:
+    """The rows that can be released, written as the table ``deidentified_extract``; withheld rows stay out of it."""
+    return write_table(release.deidentified_extract(_extract(spark, folder), k),
+                       os.path.join(_output_dir(spark, out_dir, "exports"), "deidentified_extract"))
+
+
 # -- exports and stored SQL ---------------------------------------------------------------------
 
 def extract_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None,

@@ -102,7 +102,8 @@ def monthly_lab_volume(lab_charges: DataFrame, postings: DataFrame) -> DataFrame
 
 # -- charges --------------------------------------------------------------------------------------
 
-def _keyed_charges(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
+def keyed_charges(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
+    """Charges with their ``lab_name`` and ``charge_key``."""
     labs = lab_companies.select(F.col("id").alias("lab_id"), F.col("longname").alias("lab_name"))
     keyed = left_join_non_null(lab_charges, labs, "performinglabid", "lab_id")
     return keyed.withColumn("charge_key", charge_key(F.col("labtestidentifier"), F.col("lab_name"),
@@ -111,7 +112,7 @@ def _keyed_charges(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFram
 
 def rebill_groups(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
     """Charge keys held by two or more charges, with their first and last charge and service date."""
-    return (_keyed_charges(lab_charges, lab_companies).groupBy("charge_key").agg(
+    return (keyed_charges(lab_charges, lab_companies).groupBy("charge_key").agg(
         F.count(F.lit(1)).alias("charges"), F.min("id").alias("first_charge_id"),
         F.max("id").alias("last_charge_id"), F.min("servicedate").alias("first_service"),
         F.max("servicedate").alias("last_service"))
@@ -120,7 +121,7 @@ def rebill_groups(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame
 
 def key_collisions(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
     """Charge keys whose charges carry two or more distinct (test id, lab, procedure) triples."""
-    keyed = _keyed_charges(lab_charges, lab_companies)
+    keyed = keyed_charges(lab_charges, lab_companies)
     triple = F.struct(fold("labtestidentifier"), fold("lab_name"), F.col("procedureid"))
     return (keyed.groupBy("charge_key").agg(F.count_distinct(triple).alias("triples"),
                                             F.count(F.lit(1)).alias("charges"))
@@ -129,7 +130,7 @@ def key_collisions(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFram
 
 def client_monthly_volume(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
     """Per client and service month: charges, distinct lab tests and distinct ordering providers."""
-    keyed = _keyed_charges(lab_charges, lab_companies)
+    keyed = keyed_charges(lab_charges, lab_companies)
     return keyed.groupBy(F.col("clientid").alias("client_id"), month_of(F.col("servicedate")).alias("month")).agg(
         F.count(F.lit(1)).alias("charges"), F.count_distinct("charge_key").alias("tests"),
         F.count_distinct("providerid").alias("providers"))
@@ -141,7 +142,7 @@ def approx_distinct_tests_per_client(lab_charges: DataFrame, lab_companies: Data
     Small counts must be exact, which a sketch cannot promise. Charges are first counted per
     client and key, so a large client's keys are spread over all tasks before they are added up.
     """
-    keyed = _keyed_charges(lab_charges, lab_companies)
+    keyed = keyed_charges(lab_charges, lab_companies)
     per_key = keyed.groupBy(F.col("clientid").alias("client_id"), "charge_key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("client_id").agg(F.sum("n").alias("charges"), F.count("charge_key").alias("tests"))
 
@@ -290,7 +291,7 @@ def rebill_latency(lab_charges: DataFrame, lab_companies: DataFrame, postings: D
         F.min(dated(CHARGE)).alias("first_charge"), F.max(dated(CHARGE)).alias("last_charge"),
         F.min(dated(REMITTANCE)).alias("first_remittance"))
     days = lambda end: F.timestamp_diff("MICROSECOND", F.col("first_charge"), F.col(end)) / (SECONDS_PER_DAY * 1e6)
-    return (_keyed_charges(lab_charges, lab_companies).select("id", "charge_key")
+    return (keyed_charges(lab_charges, lab_companies).select("id", "charge_key")
             .join(dates, F.col("id") == F.col("transactionid"), "left").groupBy("charge_key")
             .agg(F.count("*").alias("charges"), F.min("first_charge").alias("first_charge"),
                  F.max("last_charge").alias("last_charge"), F.min("first_remittance").alias("first_remittance"))

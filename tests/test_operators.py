@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 from collections import Counter, defaultdict
 
@@ -42,8 +43,8 @@ def test_approx_distinct_tests_close_to_exact(spark, sf01):
     approx = {r["client_id"]: (r["charges"], r["tests"]) for r in jobs.approx_distinct_tests_per_client(spark, sf01)
               .collect()}
     t = load_billing_tables(spark, sf01)
-    from labrecon.plans.reports import _keyed_charges
-    exact = {r["client_id"]: (r["c"], r["d"]) for r in _keyed_charges(t.lab_charges, t.lab_companies).groupBy(
+    from labrecon.plans.reports import keyed_charges
+    exact = {r["client_id"]: (r["c"], r["d"]) for r in keyed_charges(t.lab_charges, t.lab_companies).groupBy(
         F.col("clientid").alias("client_id")).agg(F.count(F.lit(1)).alias("c"), F.count_distinct("charge_key")
                                                    .alias("d")).collect()}
     assert approx.keys() == exact.keys()
@@ -145,3 +146,18 @@ def test_snapshot_is_found_by_uri(spark, sf001, tmp_path):
     uri = tmp_path.as_uri()
     assert read_table(spark, uri, "payers").count() == read_table(spark, f"file://{sf001}", "payers").count()
     assert stream_path(spark, uri, "payers") == f"{uri}/payers"
+
+
+def test_exact_medians(spark):
+    """Groups with an odd and an even number of rows, with one value for most rows, with two middle values, and with NULLs."""
+    from statistics import median
+
+    from labrecon.operators.medians import exact_medians
+
+    rng = random.Random(2)
+    groups = {1: [rng.random() for _ in range(30_001)], 2: [rng.random() for _ in range(30_000)], 3: [0.5] * 20_000 + [rng.random() for _ in range(9_000)],
+              4: [0.0] * 10_000 + [1.0] * 10_000, None: [3.0, None, 1.0], 5: [7.0], 6: [None]}
+    rows = [(k, v) for k, values in groups.items() for v in values]
+    found = exact_medians(spark.createDataFrame(rows, "k long, v double").repartition(7), ["k"], "v").collect()
+    known = {k: [v for v in values if v is not None] for k, values in groups.items()}
+    assert {r.k: (r.group_rows, r.median) for r in found} == {k: (len(v), median(v)) for k, v in known.items() if v}
