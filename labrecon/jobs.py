@@ -482,5 +482,5 @@ def claims_extract_incremental(spark: SparkSession, folder: str, state_dir: str
     """Run the incremental extract over the rows available now and return the maintained table."""
     from labrecon.streaming import extract as stream
     state = _stream_state(spark, "extract", state_dir)
-    stream.run_incremental_extract(spark, folder, _tables(spark, folder), state).awaitTermination()
+    stream.run_incremental_extract(spark, folder, state).awaitTermination()
     return stream.read_incremental_extract(spark, state)

@@ -14,9 +14,12 @@ others, and the dimension labels are joined last.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labrecon.operators.joins import left_join_non_null
 from labrecon.plans import advice, diagnosis, labels, ledger
 from labrecon.sources.schemas import EXTRACT_COLUMNS
 from labrecon.session import work_dir
@@ -31,15 +34,23 @@ def latest_with_payer(t: BillingTables, exact_types: bool = False) -> DataFrame:
     return ledger.with_payer(ledger.newest_lines(t.postings, t.lab_charges, t.lab_companies, t.claims, exact_types))
 
 
-def _advised(t: BillingTables, exact_types: bool = False) -> DataFrame:
-    """Winning lines with ``remittance_id``, ``remittance_date`` and ``advice_list``.
+def postings_of(t: BillingTables, keys: DataFrame) -> DataFrame:
+    """The postings of some tests, given by ``charge_key``; those without a known charge belong to ''."""
+    charges = ledger.charge_keys(t.lab_charges, t.lab_companies, folded=True)
+    keyed = left_join_non_null(t.postings, charges, "transactionid", "charge_id").withColumn("charge_key", F.coalesce("charge_key", F.lit("")))
+    return keyed.join(keys, "charge_key", "left_semi").select(t.postings.columns)
+
+
+def _advised(t: BillingTables, exact_types: bool = False, keys: DataFrame | None = None) -> DataFrame:
+    """Winning lines, of all tests or those in ``keys``, with ``remittance_id``, ``remittance_date`` and ``advice_list``.
 
     The winning lines are written once (one row per test, not per posting), since they say
     which remittances need a list. That also cuts the lineage that a lost executor would replay.
     """
     work_dir(t.postings.sparkSession)
-    enriched = advice.ledger_advices(t.remit_advices, t.postings, t.lab_charges, t.lab_companies)
-    latest = advice.attach_latest_advice(latest_with_payer(t, exact_types), advice.latest_advice(enriched)).checkpoint()
+    own = t if keys is None else replace(t, postings=postings_of(t, keys))
+    enriched = advice.ledger_advices(t.remit_advices, own.postings, t.lab_charges, t.lab_companies)
+    latest = advice.attach_latest_advice(latest_with_payer(own, exact_types), advice.latest_advice(enriched)).checkpoint()
     named = latest.select(F.col("remittance_id").alias("claimtransactionremittanceid")).distinct()
     wanted = t.remit_advices.join(named, "claimtransactionremittanceid", "left_semi")
     return advice.attach_advice_lists(latest, advice.advice_lists(advice.posted_advices(wanted, t.postings)))
@@ -64,9 +75,9 @@ def latest_with_diagnosis(t: BillingTables, exact_types: bool = False) -> DataFr
     return out.select("charge_key", "charge_id", "diagnosis_code")
 
 
-def keyed_extract(t: BillingTables, exact_types: bool = False) -> DataFrame:
-    """The extract with its ``charge_key``."""
-    return describe(_advised(t, exact_types), t).select("charge_key", *EXTRACT_COLUMNS)
+def keyed_extract(t: BillingTables, exact_types: bool = False, keys: DataFrame | None = None) -> DataFrame:
+    """The extract with its ``charge_key``, of all tests or those in ``keys`` (``charge_key``)."""
+    return describe(_advised(t, exact_types, keys), t).select("charge_key", *EXTRACT_COLUMNS)
 
 
 def claims_extract(t: BillingTables, exact_types: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labrecon.streaming import upsert
+from labrecon.streaming.changes import append_changes, current_rows
 from labrecon.streaming.sources import read_stream
 
 KEYS = ("day", "type")
@@ -34,7 +34,7 @@ def run_daily_totals(spark: SparkSession, folder: str, state_dir: str, files_per
     result = os.path.join(state_dir, "result")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert(batch.sparkSession, result, batch_id, batch, KEYS)
+        append_changes(batch, result, batch_id)
 
     writer = (daily_totals(read_stream(spark, folder, "postings", files_per_batch)).writeStream
               .outputMode("update").option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
@@ -44,7 +44,4 @@ def run_daily_totals(spark: SparkSession, folder: str, state_dir: str, files_per
 
 
 def read_daily_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    out = upsert.read_table(spark, os.path.join(state_dir, "result"))
-    if out is None:
-        raise FileNotFoundError(f"no daily totals written under {state_dir}")
-    return out.select("day", "type", "postings", "total_amount")
+    return current_rows(spark, os.path.join(state_dir, "result"), KEYS).select("day", "type", "postings", "total_amount")

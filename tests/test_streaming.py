@@ -1,4 +1,4 @@
-"""Streams fed in several files (late postings, advices before postings, repeats), with a restart."""
+"""Streams fed in several files (late postings, advices before postings, repeats), stopped and resumed with new input."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labrecon import jobs
-from labrecon.streaming import advice_lists, daily_totals
+from labrecon.plans import extract
+from labrecon.streaming import advice_lists, changes, daily_totals
 from labrecon.streaming import extract as extract_stream
 from labrecon.sources.tables import load_billing_tables, read_table
 from tests.compare import assert_same_rows, rows_of_spark
@@ -31,25 +32,41 @@ def _split(spark, src: str, dst: str, table: str, parts: int, order: str) -> Non
         os.utime(os.path.join(dst, table, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
 
 
+STREAMED = {"postings": "postdate", "remit_advices": "code", "charge_dx": "dxcode"}
+
+
 @pytest.fixture(scope="module")
 def chunked(spark, odd):
-    root = tempfile.mkdtemp(prefix="labrecon-stream-")
-    first, second = os.path.join(root, "first"), os.path.join(root, "all")
-    for table in ("postings", "remit_advices", "charge_dx"):
-        _split(spark, odd, second, table, 4, {"postings": "postdate", "remit_advices": "code",
-                                               "charge_dx": "dxcode"}[table])
+    """A folder with the streamed tables in four files each."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="labrecon-stream-"), "all")
+    for table, order in STREAMED.items():
+        _split(spark, odd, folder, table, 4, order)
+    for table in STATIC:
+        read_table(spark, odd, table).write.parquet(os.path.join(folder, table))
+    return folder
+
+
+def _arrive(chunked: str, landing: str, parts: range) -> None:
+    """Copy some files of each streamed table, and the static tables, to the folder that a stream watches."""
+    for table in STREAMED:
+        os.makedirs(os.path.join(landing, table), exist_ok=True)
+        for i in parts:
+            shutil.copy2(os.path.join(chunked, table, f"part-{i:03d}.parquet"), os.path.join(landing, table))
     for table in STATIC:
-        read_table(spark, odd, table).write.parquet(os.path.join(second, table))
-    return root, second
+        shutil.copytree(os.path.join(chunked, table), os.path.join(landing, table), dirs_exist_ok=True)
 
 
+def _run_twice(chunked, tmp_path, run) -> tuple[str, str]:
+    """Run a stream on the first half of its input, and resume it when the rest has arrived."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for parts in (range(2), range(2, 4)):
+        _arrive(chunked, landing, parts)
+        run(landing, state).awaitTermination()
+    return landing, state
 
 
-def test_daily_totals_match_batch_after_restart(spark, chunked):
-    root, folder = chunked
-    state = tempfile.mkdtemp(prefix="daily-", dir=root)
-    daily_totals.run_daily_totals(spark, folder, state, files_per_batch=1).awaitTermination()
-    daily_totals.run_daily_totals(spark, folder, state, files_per_batch=1).awaitTermination()
+def test_daily_totals_match_batch_after_resuming(spark, chunked, tmp_path):
+    folder, state = _run_twice(chunked, tmp_path, lambda folder, state: daily_totals.run_daily_totals(spark, folder, state))
     got = rows_of_spark(daily_totals.read_daily_totals(spark, state))
     p = read_table(spark, folder, "postings").dropDuplicates(["id"])
     want = rows_of_spark(p.groupBy(F.to_date("postdate").alias("day"), "type").agg(
@@ -57,22 +74,25 @@ def test_daily_totals_match_batch_after_restart(spark, chunked):
     assert_same_rows(got, want, "daily totals")
 
 
-def test_advice_lists_stream_matches_batch(spark, chunked):
-    root, folder = chunked
-    state = tempfile.mkdtemp(prefix="lists-", dir=root)
-    advice_lists.run_advice_lists(spark, folder, state, files_per_batch=1).awaitTermination()
+def test_advice_lists_stream_matches_batch_after_resuming(spark, chunked, tmp_path):
+    folder, state = _run_twice(chunked, tmp_path, lambda folder, state: advice_lists.run_advice_lists(spark, folder, state))
     got = rows_of_spark(advice_lists.read_advice_lists(spark, state))
     assert_same_rows(got, rows_of_spark(jobs.advice_lists(spark, folder)), "advice lists")
 
 
-def test_incremental_extract_matches_batch_and_survives_restart(spark, chunked):
-    root, folder = chunked
-    state = tempfile.mkdtemp(prefix="extract-", dir=root)
-    static = load_billing_tables(spark, folder)
-    q = extract_stream.run_incremental_extract(spark, folder, static, state, files_per_batch=1)
-    q.awaitTermination()
-    batches = q.lastProgress["batchId"] if q.lastProgress else None
-    extract_stream.run_incremental_extract(spark, folder, static, state, files_per_batch=1).awaitTermination()
+def test_incremental_extract_matches_batch_after_resuming(spark, chunked, tmp_path):
+    folder, state = _run_twice(chunked, tmp_path, lambda folder, state: extract_stream.run_incremental_extract(spark, folder, state))
     got = rows_of_spark(extract_stream.read_incremental_extract(spark, state))
-    assert_same_rows(got, rows_of_spark(jobs.claims_extract(spark, folder)), "incremental extract")
-    assert batches is None or batches >= 1
+    assert_same_rows(got, rows_of_spark(extract.claims_extract(load_billing_tables(spark, folder))), "incremental extract")
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    """A batch that failed after writing writes again; a key that left the result and came back counts once."""
+    path = str(tmp_path / "result")
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int, gone boolean")
+    for batch, changed in ((0, rows((1, 1, False), (2, 1, False))), (1, rows((1, None, True), (2, 2, False))),
+                           (1, rows((1, None, True), (2, 2, False))), (2, rows((1, 3, False)))):
+        changes.append_changes(changed, path, batch)
+        if batch == 1:
+            assert [tuple(r) for r in changes.current_rows(spark, path, ["k"]).collect()] == [(2, 2)]
+    assert sorted(tuple(r) for r in changes.current_rows(spark, path, ["k"]).collect()) == [(1, 3), (2, 2)]
