@@ -39,6 +39,12 @@ BILLING_SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(BILLING_SCHEMAS)
 
+# Tables that single jobs read beside the ten.
+OTHER_SCHEMAS: dict[str, StructType] = {
+    "eligibility_checks": _schema(("id", LongType()), ("transactionid", LongType()), ("checkdate", TimestampNTZType()),
+                                  ("coverage", StringType()), ("authorization", StringType())),
+}
+
 # The output columns of the billing extract, in order.
 EXTRACT_SCHEMA = _schema(
     ("charge_id", LongType()), ("submitted_date", TimestampNTZType()),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrecon.session import is_folder
-from labrecon.sources.schemas import BILLING_SCHEMAS
+from labrecon.sources.schemas import BILLING_SCHEMAS, OTHER_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -23,7 +23,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     :class:`MissingColumnError`; extra columns are dropped; every column is
     cast to its declared type.
     """
-    schema = BILLING_SCHEMAS[table]
+    schema = (BILLING_SCHEMAS | OTHER_SCHEMAS)[table]
     by_lower = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:

@@ -17,7 +17,7 @@ from labrecon.operators.components import connected_components
 from labrecon.plans import quality, scoring
 from labrecon.sources import csv_export
 from labrecon.sources.schemas import EXTRACT_SCHEMA
-from labrecon.sources.tables import MissingColumnError, conform, load_billing_tables
+from labrecon.sources.tables import MissingColumnError, conform, load_billing_tables, read_table
 from tests.fixtures import build_tables
 
 
@@ -161,3 +161,21 @@ def test_exact_medians(spark):
     found = exact_medians(spark.createDataFrame(rows, "k long, v double").repartition(7), ["k"], "v").collect()
     known = {k: [v for v in values if v is not None] for k, values in groups.items()}
     assert {r.k: (r.group_rows, r.median) for r in found} == {k: (len(v), median(v)) for k, v in known.items() if v}
+
+
+def test_denial_scores_rank_held_out_tests(spark, sf01):
+    """Denied tests that the model hasn't seen score higher than others more often than not; unrelated labels don't."""
+    from labrecon.plans import denials, extract
+
+    t = load_billing_tables(spark, sf01)
+    rows = scoring.known_outcomes(extract.keyed_extract(t), denials.denied_tests(t.remit_advices, extract.lines_of(t)),
+                                  read_table(spark, sf01, "eligibility_checks")).where("denied IS NOT NULL")
+    features = (*scoring.ANSWERS, *scoring.FEATURES)
+    shuffled = rows.withColumn("denied", F.xxhash64("charge_key") % 100 > 0)
+    for labelled, low, high in ((rows, 0.65, 0.8), (shuffled, 0.4, 0.6)):
+        held_out = F.crc32(F.col("charge_key").cast("binary")) % 3 == 0
+        rates = scoring.fit_rates(scoring.training_rows(labelled.where(~held_out)), features)
+        found = scoring.score(scoring.training_rows(labelled.where(held_out)), rates, features).select("denied", "denial_score").toPandas()
+        ranks, denied = found.denial_score.rank(), found.denied == 1
+        above = (ranks[denied].sum() - denied.sum() * (denied.sum() + 1) / 2) / (denied.sum() * (~denied).sum())
+        assert low < above < high
