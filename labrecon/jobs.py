@@ -15,7 +15,7 @@ from labrecon.functions import pseudonyms
 from labrecon.plans import (advice, changes, coverage, denials, diagnosis, extract, labels, ledger, masking, payments, quality,
                             release, reports)
 from labrecon.session import scratch_path, work_dir
-from labrecon.sources import csv_export
+from labrecon.sources import csv_export, ledger_snapshot
 from labrecon.sources.outputs import write_table
 from labrecon.sources.schemas import EXTRACT_COLUMNS
 from labrecon.sources.tables import BillingTables, load_billing_tables, read_table
@@ -457,6 +457,14 @@ def stage_sources(spark: SparkSession, folder: str, target_dir: str | None = Non
     return stage(spark, lambda name: read_table(spark, folder, name), _output_dir(spark, target_dir, "snapshot"))
 
 
+def staged_posting_lines(spark: SparkSession, folder: str, target_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Stage the ledger in buckets by charge, and return its posting lines, which join the charges without a shuffle."""
+    target = target_dir or scratch_path(spark, "ledger")
+    ledger_snapshot.stage_ledger(read_table(spark, folder, "postings"), read_table(spark, folder, "lab_charges"),
+                                 read_table(spark, folder, "lab_companies"), target, buckets)
+    return ledger_snapshot.staged_lines(spark, read_table(spark, folder, "claims"), target, buckets)
+
+
 # -- streams --------------------------------------------------------------------------------------
 
 def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:

@@ -48,15 +48,23 @@ def posting_lines(postings: DataFrame, lab_charges: DataFrame, lab_companies: Da
     A posting without a (known) charge gets charge key '' and NULL charge
     fields; one without a (known) claim gets NULL payer and submitted date.
     """
-    charges = _charges_with_lab(lab_charges, lab_companies).select(
+    charges = line_charges(lab_charges, lab_companies)
+    return claimed_lines(left_join_non_null(dedup_postings(postings), charges, "transactionid", "c_id"), claims)
+
+
+def line_charges(lab_charges: DataFrame, lab_companies: DataFrame) -> DataFrame:
+    """The fields that a posting line takes from its charge ``c_id``."""
+    return _charges_with_lab(lab_charges, lab_companies).select(
         F.col("id").alias("c_id"),
         charge_key(F.col("labtestidentifier"), F.col("lab_name"), F.col("procedureid")).alias("c_key"),
         F.col("servicedate").alias("c_service"), F.col("cpt").alias("c_cpt"),
         F.col("clientid").alias("c_client"), F.col("providerid").alias("c_provider"))
+
+
+def claimed_lines(with_charge: DataFrame, claims: DataFrame) -> DataFrame:
+    """Posting lines from distinct postings that have met their charge."""
     claim_cols = claims.select(F.col("id").alias("k_id"), F.col("payerid").alias("k_payer"),
                                F.col("submitteddate").alias("k_submitted"))
-    ledger = dedup_postings(postings)
-    with_charge = left_join_non_null(ledger, charges, "transactionid", "c_id")
     # The charge id of a line is the matched charge's id, not the posting's reference.
     with_charge = with_charge.withColumn("c_id", F.when(F.col("c_key").isNotNull(), F.col("transactionid")))
     with_claim = left_join_non_null(with_charge, claim_cols, "claimid", "k_id")

@@ -30,35 +30,34 @@ REFERENCES = (
 )
 
 
-def _check(table: str, name: str, bad: DataFrame) -> DataFrame:
-    return bad.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
-                      F.col("bad_rows").cast("long"))
-
-
 def source_quality_report(t: BillingTables) -> DataFrame:
-    """One row per (table, check): NULL keys, repeated keys and dangling references, with table sizes."""
-    frames = t.as_dict()
-    checks: list[DataFrame] = []
-    totals: list[DataFrame] = []
-    for table, df in frames.items():
-        first = BILLING_SCHEMAS[table].fieldNames()[0]
-        totals.append(df.agg(F.count(F.lit(1)).alias("total_rows")).select(
-            F.lit(table).alias("t_name"), "total_rows"))
-        checks.append(_check(table, "null_key", df.agg(F.count(F.when(F.col(first).isNull(), 1)).alias("bad_rows"))))
-        if table in KEYED_TABLES:
-            per_id = df.filter(F.col(first).isNotNull()).groupBy(first).agg(F.count(F.lit(1)).alias("n"))
-            checks.append(_check(table, "repeated_key",
-                                 per_id.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                                            .alias("bad_rows"))))
-    for table, column, target, target_col in REFERENCES:
-        src = frames[table].filter(F.col(column).isNotNull()).select(F.col(column).alias("ref"))
-        keys = frames[target].select(F.col(target_col).alias("ref")).distinct()
-        dangling = src.join(keys, "ref", "left_anti").agg(F.count(F.lit(1)).alias("bad_rows"))
-        checks.append(_check(table, f"dangling_{column}", dangling))
-    report = reduce(DataFrame.unionByName, checks)
-    sizes = reduce(DataFrame.unionByName, totals)
-    return report.join(sizes, report["table_name"] == sizes["t_name"]).select(
-        "table_name", "check_name", "bad_rows", "total_rows")
+    """One row per (table, check): NULL keys, repeated keys and dangling references, with table sizes.
+
+    Each table is read once. A row names its own id and those it refers to; all are counted by entity and id, which
+    combines before the shuffle. An id that is referred to but names no row is dangling.
+    """
+    named = []
+    for table, df in t.as_dict().items():
+        own = F.struct(F.lit(table).alias("entity"), F.col(BILLING_SCHEMAS[table].fieldNames()[0]).alias("id"), F.lit(0).alias("use"))
+        refers = [F.struct(F.lit(target).alias("entity"), F.col(column).alias("id"), F.lit(use).alias("use"))
+                  for use, (source, column, target, _) in enumerate(REFERENCES, 1) if source == table]
+        named.append(df.select(F.inline(F.array(own, *refers))))
+    uses = [F.count_if(F.col("use") == use).alias(f"n{use}") for use in range(len(REFERENCES) + 1)]
+    ids = reduce(DataFrame.unionByName, named).groupBy("entity", "id").agg(*uses)
+    known = F.col("id").isNotNull()
+    per_entity = ids.groupBy("entity").agg(
+        F.sum("n0").alias("total_rows"), F.sum(F.when(~known, F.col("n0"))).alias("null_key"),
+        F.sum(F.when(known & (F.col("n0") > 1), F.col("n0"))).alias("repeated_key"),
+        *[F.sum(F.when(known & (F.col("n0") == 0), F.col(f"n{use}"))).alias(f"d{use}") for use in range(1, len(REFERENCES) + 1)])
+    # One row for each table.
+    found = per_entity.agg(F.map_from_entries(F.collect_list(F.struct("entity", F.struct(*per_entity.columns)))).alias("found"))
+    count = lambda entity, name: F.coalesce(F.col("found")[entity][name], F.lit(0)).alias("bad_rows")
+    checks = [(table, check, count(table, check)) for table in BILLING_SCHEMAS
+              for check in ("null_key", "repeated_key") if check == "null_key" or table in KEYED_TABLES]
+    checks += [(source, f"dangling_{column}", count(target, f"d{use}")) for use, (source, column, target, _) in enumerate(REFERENCES, 1)]
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), bad, count(table, "total_rows").alias("total_rows"))
+            for table, check, bad in checks]
+    return found.select(F.inline(F.array(*rows)))
 
 
 def orphan_postings(postings: DataFrame, lab_charges: DataFrame, claims: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from labrecon import jobs
+from tests.compare import assert_same_rows, rows_of_spark
 
 
 def posting_scans(df) -> list[list[str]]:
@@ -27,3 +28,18 @@ def test_advice_lists_read_ids_only(spark, sf001):
 def test_diagnosis_lists_are_limited_before_the_shuffle(spark, sf001):
     plan = jobs.diagnosis_lists(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_staged_ledger_joins_charges_without_a_shuffle(spark, odd, tmp_path):
+    staged = jobs.staged_posting_lines(spark, odd, str(tmp_path), buckets=16)
+    assert_same_rows(rows_of_spark(staged), rows_of_spark(jobs.posting_lines(spark, odd)), "staged lines")
+    joined = spark.read.parquet(str(tmp_path / "ledger")).groupBy("transactionid").agg({"slice": "max"}).where("max(slice) > 0")
+    assert joined.count() > 0  # the standing order's postings lie in several buckets
+    lines = staged._jdf.queryExecution().executedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [transactionid" in line)
+    below = [line for line in lines[join:] if "Scan" in line or "Exchange" in line]
+    assert ["ledger" in line and "Scan" in line for line in below[:2]] == [True, True]
+
+
+def test_quality_report_reads_each_table_once(spark, sf001):
+    assert posting_scans(jobs.source_quality_report(spark, sf001)) == [["id", "transactionid", "claimid"]]
