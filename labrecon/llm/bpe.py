@@ -3,8 +3,8 @@
 Supports files with word-end marks and without a decoder, such as ``word_bpe_49k.json``:
 text is composed (NFC) and lower-cased, white space is dropped, and a word's last symbol
 ends in ``</w>``. The words that are frequent in the corpus are encoded once, on the
-driver, and compiled into a lexicon that all tasks memory-map; any other word is merged
-pair by pair, which gives the same ids.
+driver, and compiled into a lexicon that all tasks memory-map; other words are merged
+pair by pair, many at a time, which gives the same ids.
 """
 
 from __future__ import annotations
@@ -26,11 +26,16 @@ from pyspark.sql import functions as F
 
 from labrecon.llm.lexicon import Lexicon, compile_lexicon
 from labrecon.llm.shared_files import ship_file
+from labrecon.session import scratch_path
 
 #: So many of the most frequent words are compiled. It sets the speed, never the result.
 LEXICON_WORDS = 200_000
-#: A task forgets the chunks it has seen when it holds so many.
-REMEMBERED_CHUNKS = 500_000
+#: A task forgets the chunks it has seen when it holds so many, or so many characters of them.
+REMEMBERED_CHUNKS, REMEMBERED_CHARACTERS = 200_000, 4_000_000
+#: While counting words, a task passes its counts on when it holds so many.
+COUNTED_WORDS = 200_000
+#: Words merged at a time, and the bytes of a word beyond which it is merged alone.
+MERGED_WORDS, LONG_WORD = 4096, 48
 TEXTS_AT_ONCE = 1000
 _CHUNK = regex.compile(r"[^\p{White_Space}]+")
 #: Controls that Python takes for blanks and Unicode doesn't.
@@ -59,6 +64,12 @@ class Vocabulary:
         self.marked = {t[0] for t in self.special}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
+        self._inner = np.array([self.ids[c] for c in self.symbols])
+        self._last = np.array([self.ids[c + self.end] for c in self.symbols])
+        pairs = np.array([self.ids[a] << 32 | self.ids[b] for a, b in self.ranks])
+        self._order = np.argsort(pairs)
+        self._pairs = pairs[self._order]
+        self._merged = np.array([self.ids[a + b] for a, b in self.ranks])
 
     def tokens(self) -> list[str]:
         """Token strings by id."""
@@ -86,12 +97,60 @@ class Vocabulary:
         return [self.ids[p] for p in parts]
 
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of ids; the number of ranks where a pair has none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where((self._pairs[at] == pair) & (right >= 0), self._order[at], len(self._pairs))
+
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """``merge`` for many words: in every round, each word joins its own best pair, the first of equals."""
+        found: list[list[int]] = [[]] * len(words)
+        raw = [w.encode() for w in words]
+        by_length = sorted(range(len(raw)), key=lambda i: len(raw[i]))
+        while by_length and len(raw[by_length[-1]]) > LONG_WORD:
+            longest = by_length.pop()
+            found[longest] = self.merge(words[longest])
+        for at in range(0, len(by_length), MERGED_WORDS):
+            chosen = by_length[at:at + MERGED_WORDS]
+            length = np.array([len(raw[i]) for i in chosen])
+            width = int(length[-1])
+            row = np.repeat(np.arange(len(chosen)), length)
+            column = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+            letters = np.frombuffer(b"".join(raw[i] for i in chosen), np.uint8)
+            # One row for each word, one column for each symbol, and an empty one at the end.
+            ids = np.full((len(chosen), width + 1), -1)
+            ids[row, column] = np.where(column == length[row] - 1, self._last[letters], self._inner[letters])
+            ranks = self._rank(ids[:, :-1], ids[:, 1:])
+            going = np.arange(len(chosen))
+            while len(going):
+                best = ranks[going].argmin(axis=1)
+                rank = ranks[going, best]
+                open_ = rank < len(self._pairs)
+                going, best, rank = going[open_], best[open_], rank[open_]
+                ids[going, best] = self._merged[rank]
+                # What stands right of the pair moves up.
+                places = np.arange(width + 1)
+                ids[going] = np.take_along_axis(ids[going], np.minimum(places + (places > best[:, None]), width), 1)
+                places = places[:-1]
+                ranks[going] = np.take_along_axis(ranks[going], np.minimum(places + (places >= best[:, None]), width - 1), 1)
+                ranks[going, best] = self._rank(ids[going, best], ids[going, best + 1])
+                inner = best > 0
+                going_in, left = going[inner], best[inner] - 1
+                ranks[going_in, left] = self._rank(ids[going_in, left], ids[going_in, left + 1])
+            values, ends = ids[ids >= 0].tolist(), np.cumsum((ids >= 0).sum(axis=1)).tolist()
+            for i, start, end in zip(chosen, [0, *ends], ends, strict=False):
+                found[i] = values[start:end]
+        return found
+
+
 class Encoder:
     """Encodes texts. It remembers the ids of chunks, a chunk being what stands between white space."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self._known: dict[str, list[int]] = {}
+        self._characters = 0
 
     def _pieces(self, chunk: str) -> list[str]:
         """The words and special tokens of a chunk."""
@@ -104,15 +163,19 @@ class Encoder:
     def _learn(self, new: set[str]) -> None:
         v, pieces = self.vocabulary, {c: self._pieces(c) for c in new}
         words = [*{w for p in pieces.values() for w in p}]
-        ids = {w: [v.special[w]] if w in v.special else v.merge(w) if found is None else found
-               for w, found in zip(words, self.lexicon.find(words), strict=True)}
+        ids = dict(zip(words, self.lexicon.find(words), strict=True))
+        unseen = [w for w, found in ids.items() if found is None and w not in v.special]
+        ids.update(zip(unseen, v.merge_all(unseen), strict=True))
+        ids.update((w, [v.special[w]]) for w in words if w in v.special)
+        self._characters += sum(map(len, new))
         self._known.update((c, ids[p[0]] if len(p) == 1 else [i for w in p for i in ids[w]]) for c, p in pieces.items())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [chunks(t) for t in texts]
         here = set().union(*split)
-        if len(self._known) > REMEMBERED_CHUNKS:
+        if len(self._known) > REMEMBERED_CHUNKS or self._characters > REMEMBERED_CHARACTERS:
             self._known.clear()
+            self._characters = 0
         self._learn(here - self._known.keys())
         return [list(chain.from_iterable(map(self._known.__getitem__, s))) for s in split]
 
@@ -122,21 +185,37 @@ def chunks(text: str) -> list[str]:
 
 
 def frequent_words(texts: DataFrame, column: str, vocabulary: Vocabulary, limit: int) -> list[str]:
-    """The ``limit`` most frequent words, counted over all texts."""
+    """The most frequent words, counted over all texts: no more than ``limit``, and none without all others of about its count.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(chunks(text.as_py() or ""))
+    Words that occur once are left out.
+    """
+
+    def passed_on(seen: Counter[str]) -> pa.RecordBatch:
         found: Counter[str] = Counter()
         for chunk, n in seen.items():
             for word in vocabulary.words(chunk):
                 found[word] += n
-        yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+        return pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    counts = texts.select(column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(chunks(text.as_py() or ""))
+                if len(seen) > COUNTED_WORDS:
+                    yield passed_on(seen)
+                    seen.clear()
+        yield passed_on(seen)
+
+    counts = (texts.select(column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    path = scratch_path(texts.sparkSession, "words")
+    counts.write.parquet(path)
+    counts = texts.sparkSession.read.parquet(path)
+    # How many words have a count of 2, 3, 4 to 5, 6 to 7 and so on, in steps of half an octave: a few dozen rows.
+    step = F.floor(F.log2("n") * 2)
+    sizes = {r.step: r["count"] for r in counts.groupBy(step.alias("step")).count().collect()}
+    kept = [s for s, total in zip(sorted(sizes, reverse=True), accumulate(sizes[s] for s in sorted(sizes, reverse=True)), strict=True) if total <= limit]
+    return sorted(r.word for r in counts.where(step >= min(kept)).collect()) if kept else []
 
 
 @lru_cache(maxsize=2)
@@ -173,7 +252,8 @@ class Tokenizer:
                 values.append(np.fromiter(chain.from_iterable(found), np.int32))
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *values])))
 
-        return ids(text)
+        # Or Spark would encode again for each use of the ids.
+        return ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The tokens joined by blanks, as the library gives them for a file without a decoder."""

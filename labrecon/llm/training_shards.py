@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,11 @@ def pack_ids(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x.as_py() is None else np.array(x.as_py(), "<u2").tobytes() for x in lists], pa.binary())
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], 2 * lengths.cumsum()]).astype(np.int32)
+        data = lists.flatten().to_numpy(zero_copy_only=False).astype("<u2")
+        packed = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return pc.if_else(pc.is_valid(lists), packed, pa.scalar(None, pa.binary()))
 
     # Or Spark would repeat this, and what made the ids, for each filter on the result.
     return pack.asNondeterministic()(ids)
@@ -79,9 +84,10 @@ def write_shards(docs: DataFrame, path: str, record_bytes: int = 2048, stride: i
 
     # One row for each task that wrote records: small enough to send to all.
     (records.join(F.broadcast(sizes), "part").withColumn("slot", slot(F.col("before") + F.col("place")))
+     .select("slot", "doc_id", "piece", "record", F.floor(F.col("slot") / stride).alias("shard"))
+     .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
      .select("slot", "doc_id", "piece", F.octet_length("record").alias("n_bytes"),
-             F.rpad("record", F.lit(record_bytes), F.lit(fill)).alias("record"), F.floor(F.col("slot") / stride).alias("shard"))
-     .repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+             F.rpad("record", F.lit(record_bytes), F.lit(fill)).alias("record"), "shard").write.partitionBy("shard").parquet(path))
     return read_from(spark, path, stride, 0)
 
 
