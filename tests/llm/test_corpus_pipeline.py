@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline. All texts are made up for the tests."""
 
+import os
 import random
 from collections import Counter
 
@@ -56,6 +57,42 @@ def test_mix_takes_each_row_as_often_as_planned(spark):
     assert set(found) == {t for _, t in rows} and set(found.values()) == {1, 2} and found.total() == 30
 
 
+def test_training_order_reaches_the_token_ids(spark):
+    """Each source's share of the words moves with the schedule, and every occurrence has its text's ids."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(9)
+    rows = [(i, invented(rng, rng.randint(5, 15)) if i % 50 else "", "aa", "abc"[i % 3], 0) for i in range(900)]
+    docs = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    found = corpus_pipeline.encode(spark, docs, "").repartition(5).sort("training_position").collect()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = {i: library.encode(text, add_special_tokens=False).ids for i, text, *_ in rows}
+    assert all(r.ids == ids[r.doc_id] for r in found)
+    quarters = [Counter(r.source for r in found if q / 4 <= r.training_position < (q + 1) / 4) for q in range(4)]
+    # The first source's weight falls from 4 to 2, the third one's rises from 1 to 3.
+    assert [q["a"] for q in quarters] == sorted((q["a"] for q in quarters), reverse=True) and quarters[0]["a"] > 1.2 * quarters[3]["a"]
+    assert [q["c"] for q in quarters] == sorted(q["c"] for q in quarters) and quarters[3]["c"] > 1.5 * quarters[0]["c"]
+
+
+def test_python_functions_run_once_for_each_text(spark):
+    """Plans hold the language network and the encoder once."""
+    from labrecon.llm import bpe
+
+    docs = spark.createDataFrame([(i, f"made up text {'ab'[i % 2] * 5}", "ab"[i % 2], "s", 0) for i in range(40)], SCHEMA)
+    calls = lambda df, name: sum(line.count(f"{name}(") for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert calls(corpus_pipeline.keep_known_languages(spark, docs, ""), "predict") == 1
+    tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), docs)
+    ids = docs.select(tokenizer.encode(docs.text).alias("ids"))
+    assert calls(ids.select("ids", tokenizer.decode(ids.ids)).where("size(ids) > 1"), "ids") == 1
+
+
+def test_stages_on_an_empty_table(spark):
+    docs = corpus(spark, [])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0
+
+
 def test_junk_and_unknown_languages_go(spark):
     rng = random.Random(8)
     lexicon = {lang: [invented(rng, 1, letters) for _ in range(60)] for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"), ("cc", "ijklmnop"))}
