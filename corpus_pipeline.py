@@ -33,14 +33,19 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or in no language that the labels know; fill in missing languages."""
+    """Drop texts without letters or in no language that the labels know; fill in missing languages.
+
+    NULL texts go. Without any labelled text nothing is known, and all documents stay; an empty table stays empty.
+    """
     network = language_id.train(docs)
-    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
+    row = F.monotonically_increasing_id().alias(ROW)
     if network is None:
-        return docs
-    found = docs.withColumn("found", language_id.identify(F.col("text"), network))
-    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & language_id.is_familiar(F.col("text"), network))
-    return kept.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+        return docs.select("*", row)
+    # Row numbers differ from run to run, so Spark filters after this step and runs the network once for each text.
+    found = docs.select("*", language_id.identify(F.col("text"), network).alias("found"),
+                        language_id.is_familiar(F.col("text"), network).alias("familiar"), row)
+    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & F.col("familiar"))
+    return kept.withColumn("lang", F.coalesce("lang", "found.lang")).drop("found", "familiar")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, as often as their source's weight asks for."""
+    """Documents in training order, as often as their source's weight asks for, with their ``training_position``."""
     docs = numbered(docs)
     # Documents without an id queue up by row number, or they would all stand together.
     named = docs.withColumn("doc_id", F.coalesce("doc_id", ROW))
@@ -76,9 +81,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids."""
-    tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), docs)
-    return docs.select("doc_id", "lang", "source", tokenizer.encode(F.col("text")).alias("ids"))
+    """The token ids of every occurrence of a document, in training order; each text is encoded once.
+
+    NULL and empty texts have no ids; an empty table gives an empty one.
+    """
+    first = docs.where(F.col("pass") == 0)
+    tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), first)
+    ids = first.select(ROW, tokenizer.encode(F.col("text")).alias("ids"))
+    return (docs.select(ROW, "doc_id", "lang", "source", "training_position").join(ids, ROW)
+            .repartitionByRange("training_position", ROW).sortWithinPartitions("training_position", ROW)
+            .select("training_position", "doc_id", "lang", "source", "ids"))
 
 
 STAGES = [
