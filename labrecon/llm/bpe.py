@@ -13,7 +13,6 @@ import json
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -218,9 +217,7 @@ def frequent_words(texts: DataFrame, column: str, vocabulary: Vocabulary, limit:
     return sorted(r.word for r in counts.where(step >= min(kept)).collect()) if kept else []
 
 
-@lru_cache(maxsize=2)
-def _worker_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
+def _open_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
     with open(SparkFiles.get(vocabulary_file), encoding="utf-8") as file:
         return Encoder(Vocabulary(file.read()), Lexicon(SparkFiles.get(lexicon_file)))
 
@@ -240,11 +237,13 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text as ``array<int>``; empty for NULL."""
-        files = self._files
+        files, opened = self._files, []  # each task gets an empty list, so what it remembers goes when it ends
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            encoder = _worker_encoder(*files)
+            if not opened:
+                opened.append(_open_encoder(*files))
+            encoder = opened[0]
             offsets, values = [0], []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 found = encoder.encode([t or "" for t in texts[at:at + TEXTS_AT_ONCE].to_pylist()])

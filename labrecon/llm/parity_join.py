@@ -133,7 +133,7 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     sizes = _kept(docs.mapInArrow(digest, "doc_id long, n_shingles long, digest long, low long, high long, sketch array<long>"))
     # Equal sets are one node, named by its smallest document.
     nodes = _kept(sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest", "low", "high")
-                  .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")))
+                  .agg(F.min("doc_id").alias("node")))
     alike = ["n_shingles", "digest", "low", "high"]
     node_of = sizes.join(nodes, alike, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
 
@@ -142,7 +142,7 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     members = _kept(posted.join(shared, "key", "left_semi").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .select("key", F.col("doc_id").alias("node")).distinct())
     several = members.groupBy("key").count().where("count > 1").select("key")
-    members = _kept(members.join(several, "key", "left_semi").join(nodes.drop("digest", "sketch"), "node"))
+    members = _kept(members.join(several, "key", "left_semi").join(nodes.drop("digest"), "node"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         sketches = sizes.select("doc_id", "n_shingles", "sketch")
@@ -163,7 +163,8 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     grouped = members.join(link_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     # The whole sketch rules out most meetings before they become pairs.
-    open_members = _kept(grouped.join(split, "key", "left_semi").join(nodes.select("node", "sketch"), "node"))
+    open_members = _kept(grouped.join(split, "key", "left_semi")
+                         .join(sizes.select(F.col("doc_id").alias("node"), "sketch"), "node"))
     across = (open_members.alias("m").join(open_members.alias("o"), "key").where("m.component < o.component")
               .where(_within("m", "o", percent, [f"sketch[{i}]" for i in range(SKETCH_LONGS)])).select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct())
     components = link_components(links.unionByName(verified(across)))
