@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labrecon.llm.shared_files import kept
 from labrecon.llm.text_hashing import scramble, shingle_set
 from labrecon.operators.components import link_components
-from labrecon.session import scratch_path, work_dir
+from labrecon.session import work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -87,10 +88,7 @@ def _within(a: str, b: str, percent: int, sketches: list[str]) -> Column:
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    """``df`` from compressed files in the shared work folder."""
-    path = scratch_path(df.sparkSession, "parity-join")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return kept(df, "parity-join")
 
 
 def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

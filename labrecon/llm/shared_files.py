@@ -1,10 +1,12 @@
-"""Read-only files that every executor opens locally."""
+"""Files below the shared work folder: intermediate tables, and read-only files that every executor opens locally."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from labrecon.session import scratch_path
 
@@ -20,3 +22,23 @@ def ship_file(spark: SparkSession, name: str, content: bytes) -> str:
     stream.close()
     spark.sparkContext.addFile(path.toString())
     return os.path.basename(path.toString())
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of what runs in here go when it ends, not when the driver happens to collect garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from compressed files in the shared work folder. Nothing of its computation stays on disk."""
+    path = scratch_path(df.sparkSession, name)
+    with _shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
