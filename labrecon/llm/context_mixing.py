@@ -1,74 +1,180 @@
-"""Bit-wise prediction of words by online logistic context mixing.
+"""Bit-wise prediction of texts by online logistic context mixing.
 
-A word is spelled bit by bit, ending in a blank. For each bit, several contexts (the last
-none to four bytes) look up how often a 1 followed, in tables addressed by hash. These
-predictions are combined in the logistic domain by weights, of which each bit place has its
-own set, and a final adaptive map corrects the result. After each prediction, everything
-is moved towards the bit that came. Words are processed side by side in batches.
+A text is a stream of bytes and an end, and each byte is eight binary decisions. For each
+decision, several contexts (the last bytes, the word so far, that and the word before) look
+up how often a 1 followed them in the training texts, in tables addressed by hash. These
+predictions are combined in the logistic domain by weights, chosen by the place of the bit
+and by how many of the longer contexts are known, and a map learned on the way corrects the
+result. While a text is read, its own errors move the weights for the rest of it.
+
+The tables are plain sums of counts, so texts can be counted anywhere and the sums added up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
-ORDERS = 5
-TABLE_BITS = 18
-LONGEST_WORD = 24  # longer words are spelled in pieces
+#: Rows of ``contexts``: so many preceding bytes, then the two word contexts.
+BYTES_BEFORE = (2, 3, 5)
+CONTEXTS = len(BYTES_BEFORE) + 2
+#: Each context has a table of 2^22 pairs of counts.
+TABLE_BITS = 22
+#: Ends a text; UTF-8 has no such byte.
+END = 255
+#: Longer texts are read in pieces of so many bytes, each without knowledge of the one before.
+PIECE_BYTES = 1 << 16
+#: A text's first so many bytes are read with the common weights; each further stretch is as long as all before.
+FIRST_STRETCH = 512
 _STEPS = 33
+_PRIME = np.uint32(0x9E3779B1)
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def empty_counts(kind: type = np.uint32) -> np.ndarray:
+    """Per context and slot, how often a 0 and a 1 came."""
+    return np.zeros((CONTEXTS, 2 << TABLE_BITS), kind)
+
+
+def batches(texts: Iterable[bytes], size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Join pieces of texts to arrays of about ``size`` bytes: the bytes, each piece's start, and its text's number."""
+    joined, starts, owners, filled = [], [], [], 0
+    for owner, text in enumerate(texts):
+        text = text + b"\xff"
+        for at in range(0, len(text), PIECE_BYTES):
+            piece = text[at:at + PIECE_BYTES]
+            if joined and filled + len(piece) > size:
+                yield np.frombuffer(b"".join(joined), np.uint8), np.array(starts), np.array(owners)
+                joined, starts, owners, filled = [], [], [], 0
+            starts.append(filled)
+            owners.append(owner)
+            joined.append(piece)
+            filled += len(piece)
+    if joined:
+        yield np.frombuffer(b"".join(joined), np.uint8), np.array(starts), np.array(owners)
+
+
+def contexts(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each context of each byte, and the byte's place in its piece."""
+    at = np.arange(len(raw))
+    place = at - np.repeat(starts, np.diff(np.append(starts, len(raw))))
+    found = np.empty((CONTEXTS, len(raw)), np.uint32)
+    past = np.zeros(len(raw), np.uint32)
+    for back in range(1, max(BYTES_BEFORE) + 1):
+        past = (past + np.where(place >= back, np.roll(raw, back), END) + np.uint32(1)) * _PRIME
+        if back in BYTES_BEFORE:
+            found[BYTES_BEFORE.index(back)] = past
+    opens = (place == 0) | _BLANK[np.roll(raw, 1)]
+    first = np.maximum.accumulate(np.where(opens, at, 0))
+    # Bytes count by their place in the word; a word so far is a difference of running sums.
+    powers = np.cumprod(np.full((at - first).max() + 1, _PRIME), dtype=np.uint32)
+    sums = np.concatenate([[np.uint32(0)], np.cumsum((raw + np.uint32(1)) * powers[at - first], dtype=np.uint32)])
+    word = sums[at] - sums[first]
+    word ^= word >> np.uint32(15)
+    found[-2] = word * _PRIME
+    found[-1] = (word + np.where(place[first] > 0, word[first - 1], 0).astype(np.uint32) * np.uint32(0x85EBCA6B)) * _PRIME
+    return found, place
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+def _lines(found: np.ndarray, raw: np.ndarray, half: int) -> np.ndarray:
+    """The row of 16 slots that a context has for the upper (0) or lower (1) half of a byte, one for each node of its four bits.
+
+    All tables lie behind one another.
+    """
+    part = raw // 16 + np.uint32(1) if half else np.uint32(0)
+    mixed = (found ^ part * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F) >> np.uint32(36 - TABLE_BITS)
+    return mixed.astype(np.intp) + (np.arange(CONTEXTS) << TABLE_BITS - 4)[:, None]
+
+
+def count(texts: Iterable[bytes], counts: np.ndarray) -> None:
+    """Add the bits of ``texts`` to ``counts``."""
+    flat = counts.reshape(-1)
+    for raw, starts, _ in batches(texts):
+        found, _ = contexts(raw, starts)
+        # Few bytes at a time, so that their rows stay in the processor's cache for all four bits.
+        for at in range(0, len(raw), 8192):
+            part = raw[at:at + 8192]
+            once = np.ones(len(part), counts.dtype)
+            for half in (0, 1):
+                whole = (part & 15 if half else part >> 4).astype(np.intp) | 16
+                for line in _lines(found[:, at:at + 8192], part, half) * 32:
+                    for bit in range(3, -1, -1):
+                        # Twice the node plus the bit that came: the number that starts with 1 and the bits up to this one.
+                        np.add.at(flat, line + (whole >> bit), once)
+
+
+def opinions(counts: np.ndarray) -> np.ndarray:
+    """What each slot says about the next bit: log odds in sixteenths, 0 where nothing was seen."""
+    found = np.empty((CONTEXTS, 1 << TABLE_BITS), np.int8)
+    for row, table in zip(found, counts, strict=True):
+        zeros, ones = (table[i::2].astype(np.float32) + np.float32(0.4) for i in (0, 1))
+        row[:] = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127)
+    return found
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
+    return 1 / (1 + np.exp(-x))
 
 
-class SpellingModel:
-    """Gives words a probability; fitted by seeing each of them once."""
+class ContextMixer:
+    """Gives texts a probability; ``weights`` and ``refined`` come from ``fit``."""
 
     def __init__(self) -> None:
-        size = ORDERS << TABLE_BITS
-        self.chance, self.seen = np.full(size, 0.5, np.float32), np.zeros(size, np.float32)
-        self.weights = np.full((8 * 4, ORDERS), 0.35, np.float32)
-        self.refined = np.tile(_squash(np.linspace(-8, 8, _STEPS)), (256, 1)).astype(np.float32)
-
-    def run(self, words: list[bytes], learn: bool) -> np.ndarray:
-        """log10 of each word's probability, before learning from it."""
-        pieces = [(i, (w + b" ")[at:at + LONGEST_WORD]) for i, w in enumerate(words) for at in range(0, len(w) + 1, LONGEST_WORD)]
-        total = np.zeros(len(words))
-        for at in range(0, len(pieces), 4096):
-            part = pieces[at:at + 4096]
-            np.add.at(total, [i for i, _ in part], self._spell([p for _, p in part], learn))
-        return total / np.log(10)
-
-    def _spell(self, pieces: list[bytes], learn: bool) -> np.ndarray:
-        length = np.array([len(p) for p in pieces])
-        text = np.frombuffer(b"".join(p.ljust(LONGEST_WORD, b"\0") for p in pieces), np.uint8).reshape(-1, LONGEST_WORD).astype(np.int64)
-        total = np.zeros(len(pieces))
-        for place in range(length.max()):
-            rows = np.flatnonzero(length > place)
-            context, past = np.zeros((len(rows), ORDERS), np.int64), np.zeros(len(rows), np.int64)
-            for order in range(1, ORDERS):
-                past = past * 271 + (text[rows, place - order] + 1 if place >= order else 0)
-                context[:, order] = past * 0x2545F491 + order
-            node, byte = np.ones(len(rows), np.int64), text[rows, place]
-            for bit in range(7, -1, -1):
-                came = (byte >> bit) & 1
-                slot = (((context + node[:, None]) * 0x9E3779B1 >> 12) & ((1 << TABLE_BITS) - 1)) + (np.arange(ORDERS) << TABLE_BITS)
-                chance, seen = self.chance[slot], self.seen[slot]
-                # A context that has rarely been met has little to say.
-                inputs = _stretch(chance) * np.minimum(1, (seen + 0.2) / 3)
-                gate = bit * 4 + min(place, 3)
-                mixed = _squash(inputs @ self.weights[gate])
-                step = np.clip(np.rint((_stretch(mixed) + 8) * 2), 0, _STEPS - 1).astype(np.int64)
-                final = np.clip((mixed + self.refined[node, step]) / 2, 1e-5, 1 - 1e-5)
-                total[rows] += np.log(np.where(came == 1, final, 1 - final))
-                if learn:
-                    self.chance[slot] = np.clip(chance + (came[:, None] - chance) / (np.minimum(seen, 250) + 1.6), 5e-4, 1 - 5e-4)
-                    self.seen[slot] = seen + 1
-                    self.weights[gate] += 0.02 * ((came - mixed) @ inputs) / max(1, len(rows)) ** 0.5
-                    self.refined[node, step] += 0.02 * (came - self.refined[node, step])
-                node = node * 2 + came
+        self.weights = np.full((8, 4, CONTEXTS), 0.3, np.float32)
+        self.refined = np.tile(_squash(np.linspace(-8, 8, _STEPS)), (8, 4, 1)).astype(np.float32)
+
+    def fit(self, texts: list[bytes], table: np.ndarray, rounds: int = 4) -> None:
+        """Learn the weights online from texts that ``table`` (see ``opinions``) doesn't cover."""
+        for _ in range(rounds):
+            self.score(texts, table, learn=True)
+
+    def score(self, texts: list[bytes], table: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Natural logarithm of each text's probability."""
+        total = np.zeros(len(texts))
+        for raw, starts, owners in batches(texts, PIECE_BYTES // 8 if learn else PIECE_BYTES):
+            found, place = contexts(raw, starts)
+            piece = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(raw))))
+            stretch = np.frexp(place // FIRST_STRETCH)[1]
+            own = np.zeros((CONTEXTS, len(starts)), np.float32)
+            for n in range(stretch.max() + 1):
+                rows = np.flatnonzero(stretch == n)
+                gain, slope = self._read(raw[rows], found[:, rows], piece[rows], own, table, learn, n < stretch.max())
+                np.add.at(total, owners, np.bincount(piece[rows], gain, len(starts)))
+                # As if the text had been preceded by some kilobytes that fitted the common weights.
+                own += slope / (8.0 * FIRST_STRETCH + np.bincount(piece[rows], minlength=len(starts)))
         return total
+
+    def _read(self, raw: np.ndarray, found: np.ndarray, piece: np.ndarray, own: np.ndarray, table: np.ndarray,
+              learn: bool, more: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each byte's log probability, and for each piece how its errors would move the weights."""
+        chance, rows = np.ones(len(raw), np.float32), table.reshape(-1, 16)
+        heads = np.flatnonzero(np.diff(piece, prepend=-1))
+        slope, shift = np.zeros_like(own), own[:, piece] if own.any() else None
+        at = np.arange(len(raw))
+        for bit in range(7, -1, -1):
+            if bit in (7, 3):
+                slots = rows.take(_lines(found, raw, int(bit == 3)), axis=0).reshape(CONTEXTS, -1)
+                whole = (raw & 15 if bit == 3 else raw >> 4).astype(np.intp) | 16
+            came = (whole >> bit % 4 & 1).astype(np.float32)
+            inputs = slots.take(at * 16 + (whole >> bit % 4 + 1), axis=1) * np.float32(1 / 16)
+            known = (inputs[1] != 0).astype(np.intp) + (inputs[2] != 0) + (inputs[4] != 0)
+            odds = (self.weights[bit] @ inputs).take(known * len(raw) + at)
+            if shift is not None:
+                odds += np.einsum("kn,kn->n", shift, inputs)
+            np.clip(odds, -8, 8, out=odds)
+            mixed = _squash(odds)
+            step = known * _STEPS + np.rint((odds + 8) * 2).astype(np.intp)
+            final = (mixed + self.refined[bit].take(step)) / 2
+            chance *= np.abs(1 - came - final)
+            error = came - mixed
+            if more:
+                slope[:, piece[heads]] += np.add.reduceat(inputs * error, heads, axis=1)
+            if learn:
+                for level in range(4):
+                    here = known == level
+                    self.weights[bit, level] += 0.2 * (inputs[:, here] @ error[here]) / (here.sum() + 100)
+                times = np.bincount(step, minlength=4 * _STEPS).reshape(4, _STEPS)
+                ones = np.bincount(step, came, 4 * _STEPS).reshape(4, _STEPS)
+                self.refined[bit] += (ones - times * self.refined[bit]) / (times + 200)
+        return np.log(chance), slope
