@@ -26,6 +26,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12
 #: The network is fitted on at most so many texts of each language, one window of each.
 TEXTS_PER_LANGUAGE = 1500
+SLICES = 64
 UNDETERMINED = "und"
 #: Trigrams are told apart by so many bits of a hash.
 TRIGRAM_BITS = 20
@@ -135,13 +136,16 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     Texts are drawn by hash, so that reruns agree; copies count once. Of a long text, a window from its middle is used.
     Returns None if nothing is left to learn from.
     """
-    drawn = Window.partitionBy("lang").orderBy("key")
+    # A language with very many texts is thinned out in slices before one task ranks what may be left of it.
+    part = F.pmod("key", F.lit(SLICES))
+    within, drawn = Window.partitionBy("lang", part).orderBy("key"), Window.partitionBy("lang").orderBy("key")
     size = F.length("text")
     pieces = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("lang", F.xxhash64("text").alias("key"),
                       F.substring("text", F.greatest(F.lit(1), F.floor((size - WINDOW_BYTES) / 2)).cast("int"),
                                   F.lit(WINDOW_BYTES)).alias("piece"))
               .dropDuplicates(["lang", "key"])
+              .withColumn("n", F.row_number().over(within)).where(F.col("n") <= texts_per_language)
               .withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= texts_per_language)
               .select("lang", "piece").toPandas().sort_values(["lang", "piece"]))
     if pieces.empty:

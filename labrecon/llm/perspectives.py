@@ -32,14 +32,19 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     ``rendered``, and ``loss_spans``: the character ranges of ``rendered``, end excluded, that
     count for the loss, which are the assistant's words and end marks.
 
+    Parts after the first open with the first part's system turns once more, so that each has its instructions.
+
     Equal turn numbers are ordered by role and text. Exactly repeated rows are rendered once. A
     NULL role speaks as user ``unknown`` and is no participant, a NULL text is empty, NULL turns
     form a last part of their own (-1), rows without ``conv_id`` belong to no dialogue, and a
     dialogue of system turns alone has no rendering. Other columns are ignored.
     """
     said = (turns.where(F.col("conv_id").isNotNull())
-            .select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+            .select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"),
+                    F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part"))
             .distinct())
+    later = said.where("part > 0").select("conv_id", "part").distinct()
+    said = said.unionByName(said.where("part = 0 AND speaker = 'system'").drop("part").join(later, "conv_id"))
     people = said.where(F.col("speaker") != "system").select("conv_id", F.col("speaker").alias("perspective")).distinct()
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     system = F.coalesce(F.col("speaker") == "system", F.lit(False))
@@ -49,8 +54,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         F.when(~own & ~system, F.coalesce("speaker", F.lit(UNKNOWN_SPEAKER))).alias("name"),
         "text",
         own.alias("trained"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part")
-    dialogues = (said.join(people, "conv_id").groupBy("conv_id", "perspective", part)
+    dialogues = (said.join(people, "conv_id").groupBy("conv_id", "perspective", "part")
                  .agg(F.sort_array(F.collect_list(message)).alias("messages")))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 

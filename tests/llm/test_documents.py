@@ -210,3 +210,32 @@ def test_perspectives(spark):
     ann = rows["ann"]
     assert [(m.role, m.name) for m in ann.messages] == [("system", None), ("assistant", None), ("user", "bob"), ("user", "unknown")]
     assert [ann.rendered[s.start:s.end] for s in ann.loss_spans] == ["Hello<|im_end|>"]
+
+
+def test_every_part_of_a_long_dialogue_has_its_instructions(spark):
+    # Turns made up for the test.
+    turns = [(1, 0, "system", "Be kind."), *((1, i, ("ann", "bob")[i % 2], f"turn {i}") for i in range(1, 200)), (1, 150, "system", "Be brief.")]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.perspective, r.part) for r in rows) == [(p, n) for p in ("ann", "bob") for n in range(4)]
+    for r in rows:
+        first, *others = r.messages
+        assert (first.role, first.text, first.trained) == ("system", "Be kind.", False)
+        assert [m.turn for m in others if m.role != "system"] == [i for i in range(1, 200) if i // 64 == r.part]
+        assert sum(m.text == "Be brief." for m in others) == (r.part == 2)
+        assert all(r.rendered[s.start:s.end].startswith("turn") for s in r.loss_spans)
+    assert perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_mix_weights_are_shared_out_by_source(spark):
+    rows = [(i, "w " * (i % 5 + 1), source) for i, source in enumerate([*["a"] * 40, *["b"] * 60, *["c"] * 90, *[None] * 50])]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    weight, left, open_, target = {"a": 3, "b": 1, "c": 2, None: 3}, 1.5 * sum(sizes.values()), {*sizes}, {}
+    while over := {s for s in open_ if left * weight[s] / sum(weight[o] for o in open_) > 2 * sizes[s]}:
+        target |= {s: 2 * sizes[s] for s in over}
+        left -= sum(target[s] for s in over)
+        open_ -= over
+    target |= {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+    found = curriculum.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("source", "target").distinct().collect()
+    assert len(found) == 4 and all(math.isclose(r.target, target[r.source]) for r in found)
