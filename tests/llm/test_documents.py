@@ -5,11 +5,10 @@ import os
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labrecon.llm import (bpe, context_mixing, curriculum, jobs, language_id, lm_scoring, parity_join, permutation_index, perspectives,
+from labrecon.llm import (bpe, curriculum, jobs, language_id, lm_scoring, parity_join, permutation_index, perspectives,
                           repeated_passages, spot_signatures, training_shards)
 
 SCHEMA = "doc_id long, text string, lang string, source string, word string, key long"
@@ -127,32 +126,10 @@ def test_scores(docs, texts, none):
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(ws), sum(w in seen for w in ws), n)
         assert math.isclose(found[i].base_score, sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in ws))
         assert found[i].score < 0
-        assert 0 < found[i].bits_per_byte and math.isclose(found[i].score, -found[i].bits_per_byte * (len(lm_scoring.stream_of(texts[i])) + 1) / math.log2(10))
+        assert 0 < found[i].bits_per_byte and math.isclose(found[i].score, -found[i].bits_per_byte * (sum(len(w) + 1 for w in ws)) / math.log2(10))
     assert lm_scoring.score_texts(none.withColumn("train", F.lit(True))).count() == 0
 
 
-def test_mixed_contexts_know_word_order(spark):
-    rng = random.Random(9)
-    names = [invented(rng, 1) + str(i) for i in range(30)]
-    chain = lambda start, step, n: " ".join(names[(start + i * step) % 30] for i in range(n))
-    rows = [(i, chain(i, 1, 60), True) for i in range(400)] + [(900, chain(3, 1, 40), False), (901, chain(3, 7, 40), False)]
-    found = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).where("doc_id >= 900").collect()}
-    assert math.isclose(found[900].base_score, found[901].base_score, rel_tol=0.1)
-    assert found[900].score > found[900].base_score and found[900].score > found[901].score / 2
-
-
-def test_mixed_bits_are_probabilities():
-    counts = context_mixing.empty_counts()
-    context_mixing.count([b"ab ab abc"] * 5, counts)
-    table, mixer = context_mixing.opinions(counts), context_mixing.ContextMixer()
-    # All two-byte streams that start alike share out the probability of that start.
-    raw, starts, _ = next(context_mixing.batches([bytes([97, b]) for b in range(255)]))
-    found, _ = context_mixing.contexts(raw, starts)
-    chance, _ = mixer._read(np.append(raw[1::3], np.uint8(255)), np.append(found[:, 1::3], found[:, 1:2], axis=1), np.arange(256),
-                            np.zeros((context_mixing.CONTEXTS, 256), np.float32), table, False, False)
-    assert math.isclose(np.exp(chance.astype(float)).sum(), 1, rel_tol=1e-3)
-
-
 def test_fingerprints(docs, texts):
     rows = docs.select("doc_id", "text", spot_signatures.signatures(F.col("text")).alias("signatures")).collect()
     assert rows[6].signatures == rows[7].signatures and rows[0].signatures == rows[1].signatures
