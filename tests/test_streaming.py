@@ -86,6 +86,17 @@ def test_incremental_extract_matches_batch_after_resuming(spark, chunked, tmp_pa
     assert_same_rows(got, rows_of_spark(extract.claims_extract(load_billing_tables(spark, folder))), "incremental extract")
 
 
+@pytest.mark.parametrize("files_per_batch, batches", [(None, 1), (1, 4)])
+def test_waiting_files_make_one_batch_unless_smaller_steps_are_asked_for(spark, chunked, tmp_path, files_per_batch, batches):
+    wanted = {extract_stream.run_incremental_extract: (extract_stream.read_incremental_extract,
+                                                       rows_of_spark(extract.claims_extract(load_billing_tables(spark, chunked))))}
+    for run, (read, want) in wanted.items():
+        state = str(tmp_path / run.__name__)
+        run(spark, chunked, state, files_per_batch=files_per_batch).awaitTermination()
+        assert len(os.listdir(os.path.join(state, "checkpoint", "commits"))) // 2 == batches  # each with its checksum
+        assert_same_rows(rows_of_spark(read(spark, state)), want, run.__name__)
+
+
 def test_repeated_batch_changes_nothing(spark, tmp_path):
     """A batch that failed after writing writes again; a key that left the result and came back counts once."""
     path = str(tmp_path / "result")
