@@ -28,7 +28,7 @@ def daily_totals(postings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("total_amount")))
 
 
-def run_daily_totals(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1,
+def run_daily_totals(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int | None = None,
                      available_now: bool = True):
     """Start (or resume) the stream; results go to ``state_dir/result``, progress to ``state_dir/checkpoint``."""
     result = os.path.join(state_dir, "result")

@@ -88,7 +88,10 @@ def test_incremental_extract_matches_batch_after_resuming(spark, chunked, tmp_pa
 
 @pytest.mark.parametrize("files_per_batch, batches", [(None, 1), (1, 4)])
 def test_waiting_files_make_one_batch_unless_smaller_steps_are_asked_for(spark, chunked, tmp_path, files_per_batch, batches):
-    wanted = {advice_lists.run_advice_lists: (advice_lists.read_advice_lists, rows_of_spark(jobs.advice_lists(spark, chunked))),
+    want_days = rows_of_spark(read_table(spark, chunked, "postings").dropDuplicates(["id"]).groupBy(
+        F.to_date("postdate").alias("day"), "type").agg(F.count(F.lit(1)), F.sum("amount")))
+    wanted = {daily_totals.run_daily_totals: (daily_totals.read_daily_totals, want_days),
+              advice_lists.run_advice_lists: (advice_lists.read_advice_lists, rows_of_spark(jobs.advice_lists(spark, chunked))),
               extract_stream.run_incremental_extract: (extract_stream.read_incremental_extract,
                                                        rows_of_spark(extract.claims_extract(load_billing_tables(spark, chunked))))}
     for run, (read, want) in wanted.items():
