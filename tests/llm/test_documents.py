@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import uuid
 from collections import Counter
 
 import pytest
@@ -55,6 +56,14 @@ def test_similar_components(docs, texts, none):
     assert parity_join.similar_components(none).count() == 0
 
 
+def test_similar_components_store_no_shingle_sets(spark, docs, tmp_path, monkeypatch):
+    """Sets take more room than the texts, so they are compared on their way and never written."""
+    monkeypatch.setattr("labrecon.llm.shared_files.scratch_path", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    parity_join.similar_components(docs, words=4, percent=85).count()
+    stored = [spark.read.parquet(str(path)).columns for path in tmp_path.iterdir()]
+    assert len(stored) > 3 and not any("hashes" in columns for columns in stored)
+
+
 def test_remove_repeated(docs, texts, none):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(r[i:i + 200] for r in raw for i in range(len(r) - 199))
