@@ -43,3 +43,16 @@ def test_staged_ledger_joins_charges_without_a_shuffle(spark, odd, tmp_path):
 
 def test_quality_report_reads_each_table_once(spark, sf001):
     assert posting_scans(jobs.source_quality_report(spark, sf001)) == [["id", "transactionid", "claimid"]]
+
+
+def test_charges_meet_the_ledger_where_it_was_grouped(spark, sf001):
+    """Rows that were grouped by charge aren't dealt out again for the join with the charges."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = jobs.latest_billable(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    # Two for each join with claims and labs, one for the charges, one for each of the two groupings.
+    assert plan.count("Exchange hashpartitioning") == 7
