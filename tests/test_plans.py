@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from labrecon import jobs
+from labrecon.plans import denials
+from labrecon.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -56,3 +58,11 @@ def test_charges_meet_the_ledger_where_it_was_grouped(spark, sf001):
         spark.conf.set(setting, before)
     # Two for each join with claims and labs, one for the charges, one for each of the two groupings.
     assert plan.count("Exchange hashpartitioning") == 7
+
+
+def test_denied_tests_need_no_ledger_lines(spark, odd):
+    found = denials.denied_keys(jobs.enriched_advices(spark, odd))
+    scans = posting_scans(found)
+    assert len(scans) == 1 and "claimid" not in scans[0]
+    want = denials.denied_tests(read_table(spark, odd, "remit_advices"), jobs.posting_lines(spark, odd))
+    assert_same_rows(rows_of_spark(found), rows_of_spark(want), "denied tests")
