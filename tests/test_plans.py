@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from labrecon import jobs
-from labrecon.plans import denials
-from labrecon.sources.tables import read_table
+from labrecon.plans import denials, extract
+from labrecon.sources.tables import load_billing_tables, read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -66,3 +66,9 @@ def test_denied_tests_need_no_ledger_lines(spark, odd):
     assert len(scans) == 1 and "claimid" not in scans[0]
     want = denials.denied_tests(read_table(spark, odd, "remit_advices"), jobs.posting_lines(spark, odd))
     assert_same_rows(rows_of_spark(found), rows_of_spark(want), "denied tests")
+
+
+def test_extract_ranks_lines_and_advices_together(spark, sf001):
+    """Charges are read, keyed and dealt out once for the winning lines, their advice and their diagnosis."""
+    plan = extract.claims_extract(load_billing_tables(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [charge_key") == 1
