@@ -72,3 +72,8 @@ def test_extract_ranks_lines_and_advices_together(spark, sf001):
     """Charges are read, keyed and dealt out once for the winning lines, their advice and their diagnosis."""
     plan = extract.claims_extract(load_billing_tables(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [charge_key") == 1
+
+
+def test_codes_are_counted_before_they_are_prepared(spark, sf001):
+    plan = jobs.advice_lists(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "__s0" not in next(line for line in plan.splitlines()[::-1] if "Exchange hashpartitioning" in line and "remittance_id" in line)
