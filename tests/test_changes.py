@@ -26,6 +26,13 @@ def test_added_and_removed_tests(spark):
     assert found["glaba1"] == ("added", None, 9)
 
 
+def test_advice_on_another_test_changes_the_list(spark):
+    """A's remittance gets a code on a posting of G: A has no new posting, but its list is longer."""
+    t = build_tables(spark, {"remit_advices": [(13, 101, "PR2", 1), (91, 101, "CO45", 1)]})
+    found = {r.charge_key: r.changed_columns for r in changes.extract_changes(t, "2022-01-28 00:00:00").collect()}
+    assert found == {"alaba1": "advice_list", "glaba1": "remittance_date,advice_list"}
+
+
 def test_denial_codes(spark):
     codes = ["CO97", "co 97", "CO45", "PI1", "PI 10", "OA", "PR96", None]  # made-up spellings
     rows = spark.createDataFrame([(c,) for c in codes], "code string").select(denials.denial_code("code")).collect()

@@ -77,3 +77,7 @@ def test_extract_ranks_lines_and_advices_together(spark, sf001):
 def test_codes_are_counted_before_they_are_prepared(spark, sf001):
     plan = jobs.advice_lists(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "__s0" not in next(line for line in plan.splitlines()[::-1] if "Exchange hashpartitioning" in line and "remittance_id" in line)
+
+
+def test_changes_read_touched_postings_only(spark, sf001):
+    assert posting_scans(jobs.extract_changes(spark, sf001)) == []
