@@ -81,3 +81,9 @@ def test_codes_are_counted_before_they_are_prepared(spark, sf001):
 
 def test_changes_read_touched_postings_only(spark, sf001):
     assert posting_scans(jobs.extract_changes(spark, sf001)) == []
+
+
+def test_claims_are_dealt_out_once(spark, sf001):
+    """Tasks that read the ledger pass postings on without collecting them."""
+    plan = jobs.claim_summaries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(claimid") == 1
