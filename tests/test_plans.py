@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from labrecon import jobs
-from labrecon.plans import denials, extract
+from labrecon.plans import denials, extract, ledger
 from labrecon.sources.tables import load_billing_tables, read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -87,3 +87,11 @@ def test_claims_are_dealt_out_once(spark, sf001):
     """Tasks that read the ledger pass postings on without collecting them."""
     plan = jobs.claim_summaries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(claimid") == 1
+
+
+def test_open_denials_sort_no_lines(spark, odd):
+    t = load_billing_tables(spark, odd)
+    last = denials.denied_last(t.remit_advices, ledger.keyed_postings(t.postings, t.lab_charges, t.lab_companies))
+    assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
+    want = denials.open_denials(t.remit_advices, jobs.posting_lines(spark, odd))
+    assert_same_rows(rows_of_spark(jobs.open_denials(spark, odd)), rows_of_spark(want), "open denials")
