@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from labrecon import jobs
-from labrecon.plans import denials, extract, ledger
+from labrecon.plans import denials, extract, graph, ledger
 from labrecon.sources.tables import load_billing_tables, read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -89,6 +89,11 @@ def test_claims_are_dealt_out_once(spark, sf001):
     assert plan.count("Exchange hashpartitioning(claimid") == 1
 
 
+def test_linked_keys_read_ids_only(spark, sf001):
+    found = graph.charge_remittances(read_table(spark, sf001, "remit_advices"), read_table(spark, sf001, "postings"))
+    assert posting_scans(found) == [["id", "transactionid"]]
+
+
 def test_open_denials_sort_no_lines(spark, odd):
     t = load_billing_tables(spark, odd)
     last = denials.denied_last(t.remit_advices, ledger.keyed_postings(t.postings, t.lab_charges, t.lab_companies))
