@@ -139,6 +139,17 @@ def test_scores(docs, texts, none):
     assert lm_scoring.score_texts(none.withColumn("train", F.lit(True))).count() == 0
 
 
+def test_spelling_is_learned_from_every_word(spark):
+    # All words in q have high hashes, so that the 60,000 lowest ones would tell nothing about them.
+    word = F.concat(F.when(F.col("id") < 130_000, "w").otherwise("q"), F.col("id").cast("string"))
+    words = spark.range(140_000).select("id", word.alias("word")).where((F.xxhash64(F.col("word").cast("binary")) < 0) == (F.col("id") < 130_000))
+    assert words.where("id < 130000").count() > 60_000
+    learned = words.groupBy((F.col("id") % 50).alias("doc_id")).agg(F.concat_ws(" ", F.collect_list("word")).alias("text"), F.lit(True).alias("train"))
+    new = spark.createDataFrame([(100, "q123456", False), (101, "j123456", False)], learned.schema)
+    score = {r.doc_id: r.score for r in lm_scoring.score_texts(learned.unionByName(new)).where("doc_id >= 100").collect()}
+    assert score[100] > score[101] + 1
+
+
 def test_fingerprints(docs, texts):
     rows = docs.select("doc_id", "text", spot_signatures.signatures(F.col("text")).alias("signatures")).collect()
     assert rows[6].signatures == rows[7].signatures and rows[0].signatures == rows[1].signatures
