@@ -173,6 +173,12 @@ def test_shards_round_trip(spark, docs, texts, none, tmp_path):
     assert training_shards.write_shards(tokens(none), str(tmp_path / "b")).count() == 0
 
 
+def test_encoding_and_decoding_take_turns(docs, spark, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = jobs.token_digests(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each one is a process of its own in every task
+
+
 def test_training_records_hold_token_ids(spark, docs, texts, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     back = {}
