@@ -6,6 +6,7 @@ import random
 import uuid
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,21 @@ def test_similar_components_store_no_shingle_sets(spark, docs, tmp_path, monkeyp
     assert len(stored) > 3 and not any("hashes" in columns for columns in stored)
 
 
+def test_long_texts_that_share_a_passage_are_told_apart_by_sketches(spark):
+    """Three fifths in common is less than similar sets need; nearly equal sets are never ruled out."""
+    rng = np.random.default_rng(3)
+    shingles = rng.integers(0, 2**64, 9000, np.uint64)
+    sets = [shingles[:5000], shingles[2000:7000], shingles[100:5000], shingles[:4000]]
+    rows = [(i, parity_join.long_sketch(s).tolist()) for i, s in enumerate(sets)]
+    sketches = spark.createDataFrame(rows, "i int, sketch array<long>")
+    found = {(r.x, r.y): r.apart for r in sketches.alias("a").crossJoin(sketches.alias("b")).select(
+        F.col("a.i").alias("x"), F.col("b.i").alias("y"), parity_join.long_distance(F.col("a.sketch"), F.col("b.sketch")).alias("apart")).collect()}
+    assert len({len(sketch) for _, sketch in rows}) == 2
+    assert all(apart <= len(np.setxor1d(sets[x], sets[y])) for (x, y), apart in found.items())
+    # Sets of 5,000 with a similarity of 80% differ in at most 1,111 shingles.
+    assert found[0, 1] > 1111 and 0 < found[0, 2] <= 100 and found[0, 3] == found[3, 0] > 500
+
+
 def test_remove_repeated(docs, texts, none):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(r[i:i + 200] for r in raw for i in range(len(r) - 199))
